@@ -1,0 +1,242 @@
+"""Plain-SQL statements of what the ledger jobs return, for DuckDB.
+
+Each constant restates one job as directly as SQL allows: snapshots join
+every year of a user's span with all rows added up to it, positions use
+one window over the whole user, and so on.  The tests run them on DuckDB
+over the same Parquet tables (registered as views under their table
+names) and compare the rows with the Spark jobs, which compute the same
+results in a different, scale-oriented way.
+"""
+
+# Site time texts and old-site dates, checked by pattern before parsing.
+_SITE_TIME_OK = r"regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}} [0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}')"
+_DOTTED_OK = r"regexp_full_match({c}, '[0-9]{{1,2}}\.[0-9]{{1,2}}\.[0-9]{{4}}')"
+
+
+def site_year(c: str) -> str:
+    """Year of a site time text; raises on malformed non-null text, like the job."""
+    return (f"CAST(year(CASE WHEN {_SITE_TIME_OK.format(c=c)} THEN strptime({c}, '%Y-%m-%d %H:%M:%S') "
+            f"WHEN {c} IS NULL THEN NULL ELSE strptime('bad ' || {c}, '%Y') END) AS INT)")
+
+
+def dotted_year(c: str) -> str:
+    return (f"CAST(year(CASE WHEN {_DOTTED_OK.format(c=c)} THEN strptime({c}, '%d.%m.%Y') "
+            f"WHEN {c} IS NULL THEN NULL ELSE strptime('bad ' || {c}, '%Y') END) AS INT)")
+
+
+def digits_int(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, '[0-9]+') THEN TRY_CAST({c} AS INT) END"
+
+
+WATCHLIST = "'Буду смотреть'"
+
+RATINGS_CTE = f"""
+ratings AS (
+  SELECT user_id, {site_year('date_text')} AS added_year, title,
+         {digits_int('year_text')} AS release_year, 1 AS seen
+  FROM (SELECT DISTINCT user_id, date_text, title, year_text FROM vote_rows)
+  WHERE regexp_full_match(year_text, '[0-9]+')
+)"""
+
+WATCH_CTES = f"""
+watch AS (
+  SELECT DISTINCT ON (export_id, row_no) export_id, user_id, row_no, date_text, title, year_text
+  FROM list_rows WHERE list_title = {WATCHLIST}
+),
+watch_ordered AS (
+  SELECT w.*, row_number() OVER (
+           PARTITION BY w.user_id, w.title, w.year_text
+           ORDER BY f.exported_at ASC NULLS LAST, w.export_id, w.row_no) AS rn
+  FROM watch w LEFT JOIN export_files f ON f.export_id = w.export_id
+),
+kept AS (
+  SELECT user_id, export_id, row_no, title, year_text, {site_year('date_text')} AS added_year
+  FROM watch_ordered WHERE rn = 1
+)"""
+
+LEGACY_CTES = f"""
+legacy_base AS (
+  SELECT l.*, f.exported_at, l.year_text || '-' || l.movie AS base_key
+  FROM legacy_rows l LEFT JOIN export_files f ON f.export_id = l.export_id
+),
+legacy_occ AS (
+  SELECT *, CASE WHEN base_key IS NOT NULL THEN CAST(row_number() OVER (
+           PARTITION BY user_id, base_key
+           ORDER BY exported_at ASC NULLS LAST, export_id, row_no) - 1 AS INT) END AS occurrence
+  FROM legacy_base
+),
+legacy_keys AS (
+  SELECT *, CASE WHEN occurrence = 0 THEN base_key
+                 ELSE base_key || '-' || nullif(orig_name, '') END AS match_key
+  FROM legacy_occ
+)"""
+
+MATCH_CTES = f"""{WATCH_CTES},{LEGACY_CTES},
+cur AS (
+  SELECT user_id, year_text || '-' || title AS match_key, export_id AS current_export_id,
+         row_no AS current_row_no, title, year_text AS current_year_text,
+         added_year AS current_added_year
+  FROM kept WHERE year_text || '-' || title IS NOT NULL
+),
+leg AS (
+  SELECT user_id, match_key, export_id AS legacy_export_id, row_no AS legacy_row_no, movie,
+         year_text AS legacy_year_text, date_added_kp
+  FROM legacy_keys WHERE match_key IS NOT NULL
+),
+matched AS (
+  SELECT coalesce(leg.user_id, cur.user_id) AS user_id,
+         coalesce(leg.match_key, cur.match_key) AS match_key,
+         CASE WHEN legacy_row_no IS NOT NULL AND current_row_no IS NOT NULL THEN 'both'
+              WHEN legacy_row_no IS NOT NULL THEN 'legacy' ELSE 'current' END AS side,
+         leg.*, cur.* EXCLUDE (user_id, match_key)
+  FROM leg FULL OUTER JOIN cur ON leg.user_id = cur.user_id AND leg.match_key = cur.match_key
+),
+pairs AS (
+  SELECT user_id, side,
+         CAST(coalesce(CASE WHEN legacy_row_no IS NOT NULL THEN {dotted_year('date_added_kp')} END,
+                       current_added_year) AS INT) AS added_year,
+         coalesce(title, movie) AS title,
+         {digits_int('coalesce(current_year_text, legacy_year_text)')} AS release_year
+  FROM matched
+),
+unseen AS (
+  SELECT user_id, added_year, title, release_year, 0 AS seen, side FROM pairs
+  WHERE release_year IS NOT NULL AND added_year IS NOT NULL
+)"""
+
+LEDGER_CTES = f"""{RATINGS_CTE},{MATCH_CTES},
+ledger AS (
+  SELECT user_id, added_year, title, release_year, seen FROM ratings
+  UNION ALL
+  SELECT user_id, added_year, title, release_year, seen FROM unseen
+)"""
+
+NORMALIZE_RATINGS = f"WITH {RATINGS_CTE} SELECT * FROM ratings"
+
+RECONCILE_WATCHLISTS = f"""WITH {MATCH_CTES}
+SELECT user_id, added_year, title, release_year, seen FROM unseen"""
+
+BUILD_LEDGER = f"WITH {LEDGER_CTES} SELECT * FROM ledger"
+
+_SPINE = """
+bounds AS (SELECT user_id, min(added_year) AS lo, max(added_year) AS hi FROM ledger GROUP BY user_id),
+spine AS (SELECT user_id, CAST(unnest(range(lo, hi + 1)) AS INT) AS as_of_year FROM bounds)"""
+
+YEARLY_SNAPSHOTS = f"""WITH {LEDGER_CTES},{_SPINE}
+SELECT s.user_id, s.as_of_year, l.release_year, count(*)::BIGINT AS total,
+       sum(l.seen)::BIGINT AS seen, (count(*) - sum(l.seen))::BIGINT AS unseen
+FROM spine s JOIN ledger l ON l.user_id = s.user_id AND l.added_year <= s.as_of_year
+GROUP BY s.user_id, s.as_of_year, l.release_year"""
+
+SNAPSHOT_AS_OF = f"""WITH {LEDGER_CTES}
+SELECT user_id, 2022 AS as_of_year, release_year, count(*)::BIGINT AS total,
+       sum(seen)::BIGINT AS seen, (count(*) - sum(seen))::BIGINT AS unseen
+FROM ledger WHERE added_year <= 2022 GROUP BY user_id, release_year"""
+
+BACKLOG_BY_ADDED_YEAR = f"""WITH {LEDGER_CTES}
+SELECT user_id, added_year, count(*)::BIGINT AS total, sum(seen)::BIGINT AS seen,
+       (count(*) - sum(seen))::BIGINT AS unseen
+FROM ledger GROUP BY user_id, added_year"""
+
+STATUS_BY_RELEASE_YEAR = f"""WITH {LEDGER_CTES}
+SELECT user_id, release_year, count(*)::BIGINT AS total, sum(seen)::BIGINT AS seen,
+       (count(*) - sum(seen))::BIGINT AS unseen
+FROM ledger GROUP BY user_id, release_year"""
+
+REPORT_BOUNDS = f"""WITH {LEDGER_CTES}
+SELECT user_id, min(added_year) AS first_added_year, max(added_year) AS last_added_year,
+       min(release_year) AS oldest_release_year
+FROM ledger GROUP BY user_id"""
+
+UNSEEN_VALUE_COUNTS = f"""WITH {LEDGER_CTES}
+SELECT user_id, release_year, count(*)::BIGINT AS unseen
+FROM ledger WHERE seen = 0 GROUP BY user_id, release_year
+ORDER BY user_id, unseen DESC, release_year"""
+
+SNAPSHOT_SERIES_LONG = f"""WITH snaps AS ({YEARLY_SNAPSHOTS})
+SELECT user_id, as_of_year, release_year, 'seen' AS status, seen AS n FROM snaps
+UNION ALL
+SELECT user_id, as_of_year, release_year, 'unseen' AS status, unseen AS n FROM snaps"""
+
+YEAR_SPINE = f"""WITH {LEDGER_CTES},{_SPINE}
+SELECT s.user_id, s.as_of_year AS year,
+       (SELECT count(*) FROM ledger l WHERE l.user_id = s.user_id AND l.added_year = s.as_of_year)::BIGINT
+         AS rows_added
+FROM spine s"""
+
+CUMULATIVE_STATUS = f"""WITH {LEDGER_CTES},{_SPINE}
+SELECT s.user_id, s.as_of_year, count(*)::BIGINT AS total, sum(l.seen)::BIGINT AS seen,
+       (count(*) - sum(l.seen))::BIGINT AS unseen
+FROM spine s JOIN ledger l ON l.user_id = s.user_id AND l.added_year <= s.as_of_year
+GROUP BY s.user_id, s.as_of_year"""
+
+RATING_SNAPSHOTS = f"""WITH {RATINGS_CTE},
+ledger AS (SELECT user_id, added_year, title, release_year, seen FROM ratings),{_SPINE}
+SELECT s.user_id, s.as_of_year, l.release_year, count(*)::BIGINT AS total,
+       sum(l.seen)::BIGINT AS seen, (count(*) - sum(l.seen))::BIGINT AS unseen
+FROM spine s JOIN ledger l ON l.user_id = s.user_id AND l.added_year <= s.as_of_year
+GROUP BY s.user_id, s.as_of_year, l.release_year"""
+
+ALL_USERS_SNAPSHOTS = f"""WITH {LEDGER_CTES},
+years AS (SELECT CAST(unnest(range(min(added_year), max(added_year) + 1)) AS INT) AS as_of_year FROM ledger)
+SELECT y.as_of_year, l.release_year, count(*)::BIGINT AS total, sum(l.seen)::BIGINT AS seen,
+       (count(*) - sum(l.seen))::BIGINT AS unseen
+FROM years y JOIN ledger l ON l.added_year <= y.as_of_year
+GROUP BY y.as_of_year, l.release_year"""
+
+SNAPSHOT_DELTAS = f"""WITH snaps AS ({YEARLY_SNAPSHOTS})
+SELECT a.user_id, a.as_of_year, a.release_year,
+       (a.total - coalesce(b.total, 0))::BIGINT AS added,
+       (a.seen - coalesce(b.seen, 0))::BIGINT AS seen_added,
+       (a.unseen - coalesce(b.unseen, 0))::BIGINT AS unseen_added
+FROM snaps a LEFT JOIN snaps b ON a.user_id = b.user_id AND a.release_year = b.release_year
+  AND b.as_of_year = a.as_of_year - 1"""
+
+RATED_AND_LISTED = f"""WITH {LEDGER_CTES}
+SELECT user_id, title, release_year, sum(seen)::BIGINT AS seen_rows,
+       sum(1 - seen)::BIGINT AS unseen_rows,
+       CAST(min(added_year) FILTER (WHERE seen = 1) AS INT) AS first_seen_year
+FROM ledger WHERE title IS NOT NULL GROUP BY user_id, title, release_year
+HAVING sum(seen) > 0 AND sum(1 - seen) > 0"""
+
+WATCH_DELAY = f"""WITH {LEDGER_CTES}
+SELECT user_id, title, release_year,
+       CAST(min(added_year) FILTER (WHERE seen = 0) AS INT) AS listed_year,
+       CAST(min(added_year) FILTER (WHERE seen = 1) AS INT) AS rated_year,
+       CAST(min(added_year) FILTER (WHERE seen = 1) - min(added_year) FILTER (WHERE seen = 0) AS INT) AS delay
+FROM ledger WHERE title IS NOT NULL GROUP BY user_id, title, release_year
+HAVING sum(seen) > 0 AND sum(1 - seen) > 0"""
+
+DUPLICATE_RATINGS = f"""WITH {RATINGS_CTE}
+SELECT user_id, title, release_year, count(*)::BIGINT AS ratings,
+       min(added_year) AS first_year, max(added_year) AS last_year
+FROM ratings WHERE title IS NOT NULL GROUP BY user_id, title, release_year HAVING count(*) >= 2"""
+
+BACKLOG_AGE_PROFILE = f"""WITH {LEDGER_CTES},{_SPINE}
+SELECT s.user_id, s.as_of_year, CAST(s.as_of_year - l.added_year AS INT) AS age, count(*)::BIGINT AS unseen
+FROM spine s JOIN ledger l ON l.user_id = s.user_id AND l.added_year <= s.as_of_year AND l.seen = 0
+GROUP BY ALL"""
+
+TOP_BACKLOG_USERS = f"""WITH {LEDGER_CTES},
+per_user AS (SELECT user_id, sum(1 - seen)::BIGINT AS unseen, count(*)::BIGINT AS total
+             FROM ledger GROUP BY user_id)
+SELECT CAST(row_number() OVER (ORDER BY unseen DESC, user_id) AS INT) AS rank, user_id, unseen, total
+FROM per_user ORDER BY unseen DESC, user_id LIMIT 10"""
+
+ACTIVITY_BY_YEAR = f"""WITH {LEDGER_CTES}
+SELECT user_id, added_year AS year, sum(seen)::BIGINT AS rated, sum(1 - seen)::BIGINT AS listed,
+       (sum(1 - seen) - sum(seen))::BIGINT AS net_backlog
+FROM ledger GROUP BY user_id, added_year"""
+
+SNAPSHOT_SCALE = f"""WITH {LEDGER_CTES},
+per_year AS (SELECT user_id, release_year, count(*) AS total FROM ledger GROUP BY ALL)
+SELECT user_id, min(release_year) AS oldest_release_year, CAST(year(current_date) AS INT) AS current_year,
+       max(total)::BIGINT AS max_total
+FROM per_year GROUP BY user_id"""
+
+MOST_WANTED_FILMS = f"""WITH {LEDGER_CTES},
+films AS (SELECT title, release_year, count(DISTINCT user_id)::BIGINT AS users
+          FROM ledger WHERE seen = 0 AND title IS NOT NULL GROUP BY title, release_year)
+SELECT CAST(row_number() OVER (ORDER BY users DESC, title, release_year) AS INT) AS rank,
+       title, release_year, users
+FROM films ORDER BY users DESC, title, release_year LIMIT 20"""
