@@ -107,12 +107,22 @@ def legacy_side(legacy_rows: DataFrame, export_files: DataFrame,
                 by: Sequence[str] = ("user_id",)) -> DataFrame:
     """Old-site rows with disambiguated keys, in the shape :func:`outer_match` takes."""
     ordered = with_file_time(legacy_rows, export_files)
-    with_occ = with_occurrence(ordered, match_key("year_text", "movie"),
-                               file_order_columns(), by)
+    return keyed_legacy(ordered, file_order_columns(), "export_id", "row_no", by)
+
+
+def keyed_legacy(rows: DataFrame, order: Sequence[Column], source_col: str, row_col: str,
+                 by: Sequence[str] = ("user_id",)) -> DataFrame:
+    """Disambiguated ``match_key`` for old-site rows in the given order.
+
+    ``rows`` holds ``movie``, ``year_text``, ``orig_name`` and
+    ``date_added_kp``; ``source_col`` and ``row_col`` identify a row (a
+    file and line, or a page and item).
+    """
+    with_occ = with_occurrence(rows, match_key("year_text", "movie"), order, by)
     return disambiguate(with_occ).select(
         *by, "match_key",
-        F.col("export_id").alias("legacy_export_id"),
-        F.col("row_no").alias("legacy_row_no"),
+        F.col(source_col).alias("legacy_export_id"),
+        F.col(row_col).alias("legacy_row_no"),
         "movie", F.col("year_text").alias("legacy_year_text"),
         F.col("date_added_kp"), "orig_name", "occurrence")
 
