@@ -240,3 +240,202 @@ films AS (SELECT title, release_year, count(DISTINCT user_id)::BIGINT AS users
 SELECT CAST(row_number() OVER (ORDER BY users DESC, title, release_year) AS INT) AS rank,
        title, release_year, users
 FROM films ORDER BY users DESC, title, release_year LIMIT 20"""
+
+LEDGER_PREVIEW = f"""WITH {LEDGER_CTES},
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY user_id
+             ORDER BY title ASC NULLS LAST, added_year, release_year, seen) AS INT) AS pos FROM ledger)
+SELECT user_id, pos, added_year, title, release_year, seen FROM ranked WHERE pos <= 15"""
+
+LEDGER_BY_RELEASE_YEAR = f"""WITH {LEDGER_CTES}
+SELECT user_id, row_number() OVER (PARTITION BY user_id
+         ORDER BY release_year, added_year, title ASC NULLS LAST, seen) AS pos,
+       added_year, title, release_year, seen
+FROM ledger"""
+
+# Watchlist and legacy steps -------------------------------------------------
+
+FILTER_WATCHLIST = f"""SELECT DISTINCT ON (export_id, row_no) export_id, user_id, row_no, date_text, title, year_text
+FROM list_rows WHERE list_title = {WATCHLIST}"""
+
+DEDUP_WATCHLIST_KEEP_FIRST = f"""WITH {WATCH_CTES}
+SELECT user_id, export_id, row_no, title, year_text, added_year FROM kept"""
+
+BLANK_WATCHLIST_ROWS = f"""WITH {WATCH_CTES}
+SELECT user_id, export_id, row_no, title, year_text, added_year FROM kept
+WHERE title IS NULL OR year_text IS NULL"""
+
+COMPOSITE_MATCH_KEYS = f"""WITH {WATCH_CTES}
+SELECT user_id, export_id, row_no, year_text || '-' || title AS match_key FROM kept"""
+
+OCCURRENCE_NUMBER = f"""WITH {LEGACY_CTES}
+SELECT export_id, row_no, user_id, base_key AS match_key, occurrence FROM legacy_occ
+WHERE base_key IS NOT NULL"""
+
+REPEATED_LEGACY_KEYS = f"""WITH {LEGACY_CTES}
+SELECT user_id, count(*)::BIGINT AS repeated_rows, count(DISTINCT base_key)::BIGINT AS repeated_keys
+FROM legacy_occ WHERE occurrence > 0 GROUP BY user_id"""
+
+DISAMBIGUATE_LEGACY_KEYS = f"""WITH {LEGACY_CTES}
+SELECT export_id, row_no, user_id, match_key FROM legacy_keys"""
+
+DROPPED_LEGACY_COLLISIONS = f"""WITH {LEGACY_CTES}
+SELECT export_id, row_no, user_id, movie, year_text, occurrence FROM legacy_occ
+WHERE occurrence > 0 AND coalesce(orig_name, '') = ''"""
+
+OUTER_MATCH_WATCHLISTS = f"""WITH {MATCH_CTES}
+SELECT user_id, match_key, side, legacy_export_id, legacy_row_no, current_export_id, current_row_no
+FROM matched"""
+
+RESTORED_ADDED_DATES = f"""WITH {MATCH_CTES}
+SELECT user_id, match_key, {dotted_year('date_added_kp')} AS legacy_year,
+       current_added_year AS current_year,
+       CAST(current_added_year - {dotted_year('date_added_kp')} AS INT) AS shift
+FROM matched WHERE side = 'both'"""
+
+LEGACY_DATE_SOURCES = f"""WITH {MATCH_CTES}
+SELECT user_id, count(*) FILTER (WHERE side = 'both')::BIGINT AS from_both,
+       count(*) FILTER (WHERE side = 'legacy')::BIGINT AS legacy_only,
+       count(*) FILTER (WHERE side = 'current')::BIGINT AS current_only
+FROM unseen GROUP BY user_id"""
+
+MATCH_RATE_BY_USER = f"""WITH {MATCH_CTES},
+c AS (SELECT user_id, count(*) FILTER (WHERE side = 'current')::BIGINT AS current_only,
+             count(*) FILTER (WHERE side = 'legacy')::BIGINT AS legacy_only,
+             count(*) FILTER (WHERE side = 'both')::BIGINT AS "both"
+      FROM matched GROUP BY user_id)
+SELECT user_id, current_only, legacy_only, "both",
+       CASE WHEN "both" + current_only > 0 THEN "both" / ("both" + current_only) END AS matched_share
+FROM c"""
+
+NEAR_MISS_TITLES = f"""WITH {MATCH_CTES},
+loose AS (
+  SELECT user_id, side, match_key,
+         coalesce(legacy_year_text, current_year_text) || '-' || lower(regexp_replace(
+           replace(nfc_normalize(substr(match_key, length(coalesce(legacy_year_text, current_year_text)) + 2)),
+                   chr(160), ' '),
+           '^\\s+|\\s+$', '', 'g')) AS k
+  FROM matched WHERE side <> 'both')
+SELECT l.user_id, l.match_key AS legacy_key, c.match_key AS current_key
+FROM loose l JOIN loose c ON l.user_id = c.user_id AND l.k = c.k
+WHERE l.side = 'legacy' AND c.side = 'current'"""
+
+LEGACY_ONLY_FILMS = f"""WITH {RATINGS_CTE},{MATCH_CTES},
+rated AS (SELECT DISTINCT user_id, title, release_year FROM ratings)
+SELECT m.user_id, m.legacy_export_id, m.legacy_row_no, m.movie, m.legacy_year_text AS year_text,
+       (r.user_id IS NOT NULL) AS rated
+FROM matched m LEFT JOIN rated r ON r.user_id = m.user_id AND r.title = m.movie
+  AND r.release_year = {digits_int('m.legacy_year_text')}
+WHERE m.side = 'legacy'"""
+
+DROPPED_SERIES_ROWS = f"""WITH {WATCH_CTES},
+r AS (SELECT user_id, count(*)::BIGINT AS n FROM (SELECT DISTINCT user_id, date_text, title, year_text FROM vote_rows)
+      WHERE NOT coalesce(regexp_full_match(year_text, '[0-9]+'), false) GROUP BY user_id),
+w AS (SELECT user_id, count(*)::BIGINT AS n FROM kept
+      WHERE title IS NOT NULL AND NOT coalesce(regexp_full_match(year_text, '[0-9]+'), false) GROUP BY user_id)
+SELECT coalesce(r.user_id, w.user_id) AS user_id, coalesce(r.n, 0) AS rating_rows,
+       coalesce(w.n, 0) AS watchlist_rows
+FROM r FULL OUTER JOIN w ON r.user_id = w.user_id"""
+
+# Loaders and file checks ----------------------------------------------------
+
+
+def _site_ts(c: str) -> str:
+    return f"CASE WHEN {_SITE_TIME_OK.format(c=c)} THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END"
+
+
+def _dotted_date(c: str) -> str:
+    return f"CAST(CASE WHEN {_DOTTED_OK.format(c=c)} THEN try_strptime({c}, '%d.%m.%Y') END AS DATE)"
+
+
+LOAD_VOTE_EXPORTS = f"""SELECT v.export_id, v.user_id, v.row_no, {_site_ts('v.date_text')} AS rated_at,
+       v.title, v.year_text,
+       CASE WHEN {digits_int('v.score')} BETWEEN 1 AND 10 THEN {digits_int('v.score')} END AS score
+FROM vote_rows v JOIN export_files f ON f.export_id = v.export_id AND f.kind = 'votes'
+WHERE {_site_ts('v.date_text')} IS NOT NULL"""
+
+LOAD_LIST_EXPORTS = f"""SELECT DISTINCT ON (l.export_id, l.row_no) l.export_id, l.user_id, l.row_no, l.list_title,
+       {_site_ts('l.date_text')} AS listed_at, l.title, l.year_text,
+       l.list_title = {WATCHLIST} AS is_watchlist
+FROM list_rows l JOIN export_files f ON f.export_id = l.export_id AND f.kind = 'lists'
+WHERE {_site_ts('l.date_text')} IS NOT NULL"""
+
+LOAD_LEGACY_ROWS = f"""SELECT export_id, user_id, row_no, movie,
+       CASE WHEN date_added_kp IS NULL THEN NULL ELSE
+         CAST(CASE WHEN {_DOTTED_OK.format(c='date_added_kp')} THEN strptime(date_added_kp, '%d.%m.%Y')
+              ELSE strptime('bad ' || date_added_kp, '%Y') END AS DATE) END AS added_on,
+       year_text, nullif(orig_name, '') AS orig_name, {digits_int('number')} AS rank
+FROM legacy_rows"""
+
+_FILE_ROWS = f"""
+v AS (SELECT export_id, 'votes' AS kind, row_no, count(*) AS copies,
+             max(CAST(title IS NULL AS INT)) AS blank, 0 AS watch,
+             max(CAST({_site_ts('date_text')} IS NULL AS INT)) AS bad
+      FROM vote_rows GROUP BY export_id, row_no),
+l AS (SELECT export_id, 'lists' AS kind, row_no, count(*) AS copies,
+             max(CAST(title IS NULL AS INT)) AS blank,
+             max(CAST(coalesce(list_title = {WATCHLIST}, false) AS INT)) AS watch,
+             max(CAST({_site_ts('date_text')} IS NULL AS INT)) AS bad
+      FROM list_rows GROUP BY export_id, row_no),
+g AS (SELECT export_id, 'legacy' AS kind, row_no, count(*) AS copies,
+             max(CAST(movie IS NULL AS INT)) AS blank, 0 AS watch,
+             max(CAST({_dotted_date('date_added_kp')} IS NULL AS INT)) AS bad
+      FROM legacy_rows GROUP BY export_id, row_no),
+per_file AS (SELECT export_id, kind, count(*) AS rows, sum(copies) - count(*) AS replayed_rows,
+                    sum(blank) AS blank_rows, sum(watch) AS watchlist_rows, sum(bad) AS bad_dates
+             FROM (SELECT * FROM v UNION ALL SELECT * FROM l UNION ALL SELECT * FROM g)
+             GROUP BY export_id, kind)"""
+
+EXPORT_FILE_REPORT = f"""WITH {_FILE_ROWS}
+SELECT f.export_id, f.user_id, f.kind, coalesce(p.rows, 0)::BIGINT AS rows,
+       coalesce(p.replayed_rows, 0)::BIGINT AS replayed_rows,
+       coalesce(p.blank_rows, 0)::BIGINT AS blank_rows,
+       coalesce(p.watchlist_rows, 0)::BIGINT AS watchlist_rows,
+       coalesce(p.bad_dates, 0)::BIGINT AS bad_dates
+FROM export_files f LEFT JOIN per_file p ON p.export_id = f.export_id AND p.kind = f.kind"""
+
+LATE_EXPORT_FILES = """SELECT f.export_id, f.user_id, f.kind, count(*)::BIGINT AS newer_files,
+       CAST(floor((epoch_us(f.received_at) - epoch_us(f.exported_at)) / 86400000000) AS BIGINT) AS delay_days
+FROM export_files f JOIN export_files g ON g.user_id = f.user_id AND g.kind = f.kind
+  AND (g.exported_at > f.exported_at OR (g.exported_at = f.exported_at AND g.export_id > f.export_id))
+  AND g.received_at < f.received_at
+GROUP BY f.export_id, f.user_id, f.kind, f.received_at, f.exported_at"""
+
+REPLAYED_EXPORT_ROWS = """WITH per_row AS (SELECT export_id, row_no, min(user_id) AS user_id, count(*) AS n
+                 FROM list_rows GROUP BY export_id, row_no)
+SELECT export_id, min(user_id) AS user_id, max(n)::BIGINT AS copies, count(*)::BIGINT AS distinct_rows,
+       (sum(n) - count(*))::BIGINT AS extra_rows
+FROM per_row GROUP BY export_id HAVING max(n) > 1"""
+
+UNPARSEABLE_DATES = f"""
+SELECT DISTINCT 'vote_rows' AS source, export_id, row_no, user_id, date_text, NULL::VARCHAR AS list_title
+FROM vote_rows WHERE {_site_ts('date_text')} IS NULL
+UNION ALL
+SELECT DISTINCT ON (export_id, row_no) 'list_rows', export_id, row_no, user_id, date_text, list_title
+FROM list_rows WHERE {_site_ts('date_text')} IS NULL
+UNION ALL
+SELECT DISTINCT 'legacy_rows', export_id, row_no, user_id, date_added_kp, NULL
+FROM legacy_rows WHERE {_dotted_date('date_added_kp')} IS NULL"""
+
+LIST_NAME_CENSUS = f"""SELECT list_title, count(*)::BIGINT AS rows, count(DISTINCT user_id)::BIGINT AS users,
+       list_title = {WATCHLIST} AS is_watchlist
+FROM (SELECT DISTINCT ON (export_id, row_no) * FROM list_rows) GROUP BY list_title"""
+
+DOUBLED_WATCHLIST_EXPORTS = f"""WITH w AS (SELECT DISTINCT ON (export_id, row_no) * FROM list_rows WHERE list_title = {WATCHLIST})
+SELECT export_id, min(user_id) AS user_id, count(*)::BIGINT AS watch_rows,
+       count(DISTINCT (title, year_text))::BIGINT AS distinct_films,
+       (count(*) - count(DISTINCT (title, year_text)))::BIGINT AS repeated_rows
+FROM w GROUP BY export_id"""
+
+_YEAR_TEXTS = """(SELECT year_text FROM vote_rows UNION ALL SELECT year_text FROM list_rows
+   UNION ALL SELECT year_text FROM legacy_rows)"""
+
+COERCE_YEAR_TEXT = f"""SELECT year_text, {digits_int('year_text')} AS release_year, count(*)::BIGINT AS rows
+FROM {_YEAR_TEXTS} WHERE year_text IS NOT NULL GROUP BY year_text"""
+
+YEAR_RANGE_MIDPOINT = f"""SELECT year_text,
+       CASE WHEN regexp_full_match(year_text, '[0-9]+') THEN TRY_CAST(year_text AS INT)
+            WHEN length(substr(year_text, 1, 4)) = 4 AND regexp_full_match(substr(year_text, 1, 4), '[0-9]+')
+                 AND regexp_full_match(substr(year_text, 6), '[0-9]+')
+            THEN TRY_CAST(floor((TRY_CAST(substr(year_text, 1, 4) AS BIGINT)
+                                 + TRY_CAST(substr(year_text, 6) AS BIGINT)) / 2) AS INT) END AS midpoint
+FROM (SELECT DISTINCT year_text FROM {_YEAR_TEXTS} WHERE year_text IS NOT NULL)"""
