@@ -439,3 +439,85 @@ YEAR_RANGE_MIDPOINT = f"""SELECT year_text,
             THEN TRY_CAST(floor((TRY_CAST(substr(year_text, 1, 4) AS BIGINT)
                                  + TRY_CAST(substr(year_text, 6) AS BIGINT)) / 2) AS INT) END AS midpoint
 FROM (SELECT DISTINCT year_text FROM {_YEAR_TEXTS} WHERE year_text IS NOT NULL)"""
+
+# Backlog as it stood: each film waits as unseen from its first listing
+# until its first rating year, then counts as seen.
+HISTORICAL_BACKLOG_SNAPSHOTS = f"""WITH {LEDGER_CTES},
+films AS (
+  SELECT user_id, title, release_year,
+         min(added_year) FILTER (WHERE seen = 0) AS listed_year,
+         min(added_year) FILTER (WHERE seen = 1) AS rated_year
+  FROM ledger WHERE title IS NOT NULL AND added_year IS NOT NULL
+  GROUP BY user_id, title, release_year
+),
+placed AS (
+  SELECT *, least(coalesce(listed_year, rated_year), coalesce(rated_year, listed_year)) AS first_year
+  FROM films
+),
+bounds AS (
+  SELECT user_id, min(added_year) AS lo, max(added_year) AS hi FROM ledger
+  WHERE title IS NOT NULL AND added_year IS NOT NULL GROUP BY user_id
+),
+spine AS (SELECT user_id, CAST(unnest(range(lo, hi + 1)) AS INT) AS as_of_year FROM bounds)
+SELECT s.user_id, s.as_of_year, p.release_year, count(*)::BIGINT AS total,
+       count(*) FILTER (WHERE p.rated_year <= s.as_of_year)::BIGINT AS seen,
+       count(*) FILTER (WHERE p.rated_year IS NULL OR p.rated_year > s.as_of_year)::BIGINT AS unseen
+FROM spine s JOIN placed p ON p.user_id = s.user_id AND p.first_year <= s.as_of_year
+GROUP BY s.user_id, s.as_of_year, p.release_year"""
+
+# Watchlist films of each list file against the user's previous list file.
+LIST_FILE_OVERLAP = f"""WITH files AS (
+  SELECT export_id, user_id, exported_at,
+         lag(export_id) OVER (PARTITION BY user_id ORDER BY exported_at ASC NULLS LAST, export_id)
+           AS prev_export_id
+  FROM export_files WHERE kind = 'lists'
+),
+films AS (
+  SELECT DISTINCT export_id, title, year_text FROM list_rows
+  WHERE list_title = {WATCHLIST} AND title IS NOT NULL AND year_text IS NOT NULL
+),
+per_file AS (
+  SELECT f.export_id,
+         count(m.title) AS films,
+         count(m.title) FILTER (WHERE NOT EXISTS (
+           SELECT 1 FROM films p WHERE p.export_id = f.prev_export_id
+             AND p.title = m.title AND p.year_text = m.year_text)) AS entered
+  FROM files f LEFT JOIN films m ON m.export_id = f.export_id
+  GROUP BY f.export_id
+),
+gone AS (
+  SELECT f.export_id, count(*) AS left_films
+  FROM files f JOIN films p ON p.export_id = f.prev_export_id
+  WHERE NOT EXISTS (SELECT 1 FROM films m WHERE m.export_id = f.export_id
+                      AND m.title = p.title AND m.year_text = p.year_text)
+  GROUP BY f.export_id
+)
+SELECT f.user_id, f.export_id, f.exported_at, f.prev_export_id,
+       pf.films::BIGINT AS films, (pf.films - pf.entered)::BIGINT AS repeated,
+       pf.entered::BIGINT AS new_films, coalesce(g.left_films, 0)::BIGINT AS not_repeated
+FROM files f JOIN per_file pf USING (export_id) LEFT JOIN gone g USING (export_id)"""
+
+_SCORE_COUNTS = ",\n       ".join(
+    f"count(*) FILTER (WHERE score = {s})::BIGINT AS score_{s}" for s in range(1, 11))
+
+# Scores per user and rating year, one row per distinct rating.
+RATING_SCORE_PROFILE = f"""WITH ratings AS (
+  SELECT user_id, date_text, title, year_text,
+         max(CASE WHEN regexp_full_match(score, '10|[1-9]') THEN CAST(score AS INT) END) AS score
+  FROM vote_rows WHERE title IS NOT NULL
+  GROUP BY user_id, date_text, title, year_text
+),
+dated AS (
+  SELECT *, CAST(year({_site_ts('date_text')}) AS INT) AS rated_year
+  FROM ratings
+),
+per_year AS (
+  SELECT user_id, rated_year, count(*)::BIGINT AS ratings, count(score)::BIGINT AS scored,
+         avg(score) AS mean_score,
+       {_SCORE_COUNTS}
+  FROM dated WHERE rated_year IS NOT NULL GROUP BY user_id, rated_year
+)
+SELECT user_id, rated_year, ratings, scored, mean_score,
+       mean_score - lag(mean_score) OVER (PARTITION BY user_id ORDER BY rated_year) AS mean_change,
+       {", ".join(f"score_{s}" for s in range(1, 11))}
+FROM per_year"""
