@@ -8,6 +8,7 @@ import tempfile
 
 from reelbook.plans.exports import read_exported_rows, read_ledger_csv, write_ledger_csv
 from reelbook.plans.extract import read_legacy_tsv, write_legacy_tsv
+from reelbook.sources.saved_pages import read_saved_pages
 
 TRICKY = [" leading", "trailing ", 'with "quotes"', "comma, inside", "tab\tinside",
           "line\nbreak", "crlf\r\nbreak", "no break space", "NA", "null", "", None,
@@ -68,3 +69,24 @@ def test_site_exports_by_header_name(spark):
         (12, 1, "Избранное", None, "", "2002"),
     ], key=repr)
     assert got == want
+
+
+def test_saved_pages_read_whole(spark):
+    # Made-up pages for the test: a nested folder, CRLF and a trailing newline kept, other files skipped.
+    root = _tmp()
+    os.makedirs(os.path.join(root, "user=17", "older"))
+    pages = {os.path.join(root, "user=17", "a.html"): "<ul id='itemList'><li>Ёлки\r\n</li></ul>\n",
+             os.path.join(root, "user=17", "older", "b.html"): "<p>нет списка</p>",
+             os.path.join(root, "c.html"): "<html></html>"}
+    for name, text in pages.items():
+        with open(name, "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    with open(os.path.join(root, "notes.txt"), "w", encoding="utf-8") as f:
+        f.write("not a page")
+    rows = read_saved_pages(spark, root).collect()
+    got = {r.file_path.split(root, 1)[1]: (r.user_id, r.html) for r in rows}
+    assert got == {"/user=17/a.html": (17, pages[os.path.join(root, "user=17", "a.html")]),
+                   "/user=17/older/b.html": (17, "<p>нет списка</p>"),
+                   "/c.html": (None, "<html></html>")}
+    assert len({r.page_id for r in rows}) == 3
+    assert {r.user_id for r in read_saved_pages(spark, root, user_id=5).collect()} == {5}
