@@ -26,7 +26,9 @@ def read_saved_pages(spark: SparkSession, folder: str, user_id: int | None = Non
     ``user_id`` names the owner of every page; without it the owner is the
     first group of ``user_pattern`` found in the file path (null when the
     path has none).  ``page_id`` is a 64-bit hash of the file path, stable
-    across runs, and ``saved_at`` is the file's modification time.  An
+    across runs; two paths share an id with odds of about one in 3,700
+    at a hundred million pages, and ``file_path`` stays the exact key.
+    ``saved_at`` is the file's modification time.  An
     empty file gives no row; it holds no items either.
     """
     raw = (spark.read.option("recursiveFileLookup", "true")
