@@ -19,6 +19,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelbook.llm.frames import keep
+
 #: Most labelled findings that the forest is fitted on.
 MAX_LABELLED = 20_000
 TREES, DEPTH, SEED = 30, 8, 11
@@ -86,7 +88,8 @@ def fit_forest(labelled: DataFrame, most: int = MAX_LABELLED) -> PipelineModel:
     """Train on ``text`` (with candidates) and ``is_secret`` (for all candidates in the text)."""
     rows = find_candidates(labelled.where(F.col("is_secret").isNotNull()), "is_secret").orderBy(
         F.xxhash64("secret_sha256", "word")).limit(most)
-    rows = rows.withColumn("label", F.col("is_secret").cast("double"))
+    # The forest reads its rows several times.
+    rows = keep(rows.withColumn("label", F.col("is_secret").cast("double")), "labelled-findings")
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED, featureSubsetStrategy="onethird")
     return Pipeline(stages=[
         HashingTF(inputCol="neighbours", outputCol="_hashed", numFeatures=NEIGHBOUR_SLOTS, binary=True),
