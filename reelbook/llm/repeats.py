@@ -23,7 +23,7 @@ from reelbook.llm.frames import keep
 from reelbook.llm.words import slices
 
 #: Text bytes of the documents in one part.
-PART_BYTES = 16 << 20
+PART_BYTES = 8 << 20
 #: Runs seen so often are reported as frequent.
 FREQUENT = 8
 
@@ -103,12 +103,11 @@ def repeated_runs(docs: DataFrame, parts: int, find: Callable[[pa.Array], tuple[
                 seen = np.minimum(times, 127) * 2 + flagged
                 rows = list(_rows(0, counter, home[at[:-1]], distinct, seen))
                 # Runs repeated here are known to be repeated for every part that holds them.
-                own = np.repeat(twice, times)
-                known = np.unique(np.stack([home[own].astype(np.uint64), keys[own]], 1), axis=0) if own.any() \
-                    else np.zeros((0, 2), np.uint64)
-                for part in np.unique(known[:, 0]):
-                    found = known[known[:, 0] == part, 1]
-                    rows.append((1, int(part), b"", found.astype("<u8").tobytes(), b""))
+                own = np.flatnonzero(np.repeat(twice, times))
+                own = own[np.argsort(home[own], kind="stable")]
+                holders, ends = groups(home[own])
+                for part, a, b in zip(holders.tolist(), ends[:-1], ends[1:]):
+                    rows.append((1, part, b"", groups(keys[own[a:b]])[0].tobytes(), b""))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, f.type) for c, f in zip(zip(*rows), wire)], schema=wire)
 
@@ -120,13 +119,13 @@ def repeated_runs(docs: DataFrame, parts: int, find: Callable[[pa.Array], tuple[
                              "times": pa.array([b""])})
         keys = np.concatenate([unpack(k) for k in table["keys"].to_pylist()])
         home = np.concatenate([np.frombuffer(p, "<i4") for p in table["part"].to_pylist()])
-        seen = np.concatenate([np.frombuffer(t, np.uint8) for t in table["times"].to_pylist()]).astype(np.int64)
+        seen = np.concatenate([np.frombuffer(t, np.uint8) for t in table["times"].to_pylist()])
         order = np.argsort(keys, kind="stable")
         keys, home, seen = keys[order] | np.uint64(to) << _SHIFT, home[order], seen[order]
         distinct, at = groups(keys)
         flagged = np.bitwise_or.reduceat(seen & 1, at[:-1]) > 0
         hit = np.repeat((np.diff(at) > 1) & flagged, np.diff(at))
-        total = np.add.reduceat(seen >> 1, at[:-1])
+        total = np.add.reduceat(seen >> 1, at[:-1], dtype=np.int64)
         often = total >= FREQUENT
         out = [(-1, distinct[often].tobytes(), total[often].astype("<i8").tobytes())] if often.any() else []
         order = np.argsort(home[hit], kind="stable")
