@@ -12,9 +12,9 @@ each.  Several orders are used:
   if it also shares a prefix shingle under each of the other orders.
 
 Equal sets are one node from the start.  A shingle whose prefix bucket is large is
-not expanded into pairs: a few members are compared with all others, groups that form
-are merged, and only pairs that are still in different groups go on.  What is left is
-compared pair by pair, so no link between two groups is missed.
+not expanded into pairs: a few members are compared with all others, which joins most
+of a group of copies.  Members that are still apart are then compared block by block,
+so no link between two groups is missed and no list of pairs is ever made.
 
 Null and empty texts have no shingles and link with nothing.  A text with fewer
 than five words is one shingle.  Rows without an id link with nothing.  Rows with
@@ -46,7 +46,8 @@ ORDERS = 3
 #: Buckets up to this size are compared pair by pair at once; larger ones by pivots first.
 SMALL_BUCKET = 12
 PIVOTS = 4
-PIVOT_ROUNDS = 3
+#: Nodes in a block when what is left of large buckets is compared.
+BLOCK = 256
 
 
 def _shingles(size: int):
@@ -156,58 +157,102 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) ->
     return pairs.mapInArrow(compare, "src long, dst long")
 
 
-def _candidates(rows: DataFrame, round_no: int, percent: int) -> DataFrame:
-    """Pairs to compare next: all of small buckets, and a few pivots with all others of large ones.
+def _candidates(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs to compare first: all of small buckets, and a few pivots with all members of large ones.
 
-    ``rows`` has ``shingle, node, size, label``; pairs within one label are
-    settled, and sets of too different sizes cannot be similar.
+    ``rows`` has ``shingle, node, size, members``.  Sets of too different
+    sizes cannot be similar.
     """
-    last = round_no >= PIVOT_ROUNDS
-    other = rows.select("shingle", F.col("node").alias("dst"), F.col("size").alias("dst_size"),
-                        F.col("label").alias("dst_label"), F.col("members").alias("dst_members"))
-    small = F.lit(True) if last else F.col("members") <= SMALL_BUCKET
-    pairs = rows.where(small).join(other.where(F.lit(True) if last else F.col("dst_members") <= SMALL_BUCKET), "shingle").where(
-        F.col("node") < F.col("dst"))
-    if not last:
-        large = rows.where(F.col("members") > SMALL_BUCKET)
-        pivot = F.struct("node", "size", "label")
-        chosen = large.groupBy("shingle").agg(F.array_distinct(F.array(*[
-            F.min_by(pivot, F.xxhash64("node", F.lit(round_no * PIVOTS + k))) for k in range(PIVOTS)])).alias("pivots"))
-        chosen = chosen.select("shingle", F.explode("pivots").alias("p")).select(
-            "shingle", F.col("p.node").alias("dst"), F.col("p.size").alias("dst_size"), F.col("p.label").alias("dst_label"))
-        pairs = pairs.drop("dst_members").unionByName(large.join(chosen, "shingle").where(F.col("node") != F.col("dst")))
-    return pairs.where(
-        (F.col("label") != F.col("dst_label"))
-        & (100 * F.least("size", "dst_size") >= percent * F.greatest("size", "dst_size"))).select(
-        F.least("node", "dst").alias("src"), F.greatest("node", "dst").alias("dst")).distinct()
+    small, large = (rows.where(F.col("members") <= SMALL_BUCKET), rows.where(F.col("members") > SMALL_BUCKET))
+    pivots = large.groupBy("shingle").agg(F.array_distinct(F.array(*[
+        F.min_by(F.struct("node", "size"), F.xxhash64("node", F.lit(k))) for k in range(PIVOTS)])).alias("pivots"))
+    pivots = pivots.select("shingle", F.explode("pivots").alias("p")).select("shingle", "p.node", "p.size")
+
+    def others(df: DataFrame) -> DataFrame:
+        return df.select("shingle", F.col("node").alias("other"), F.col("size").alias("other_size"))
+
+    pairs = (small.join(others(small), "shingle").where(F.col("node") < F.col("other"))
+             .unionByName(large.join(others(pivots), "shingle").where(F.col("node") != F.col("other"))))
+    near = 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
+    return pairs.where(near).select(
+        F.least("node", "other").alias("src"), F.greatest("node", "other").alias("dst")).distinct()
+
+
+def _link_blocks(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``src, dst`` between different labels in large buckets, none missed.
+
+    ``rows`` has ``shingle, node, label``.  Nodes that share such buckets form
+    a cluster, which is cut into blocks of ``BLOCK`` nodes; a task compares
+    two blocks at a time.  Blocks of one and the same label are not compared.
+    """
+    hubs = rows.groupBy("shingle").agg(F.min("node").alias("dst"))
+    shared = rows.join(hubs, "shingle").select(F.col("node").alias("src"), "dst").distinct()
+    clusters = connected_components(rows.select("node").distinct(), shared)
+    nodes = rows.select("node", "label").distinct().join(clusters.withColumnRenamed("component", "cluster"), "node")
+    sizes = nodes.groupBy("cluster", "label").agg(F.count(F.lit(1)).alias("n"))
+    # Small labels of a cluster are pooled.
+    sizes = sizes.withColumn("own", F.when(F.col("n") >= BLOCK, F.col("label")))
+    pools = sizes.groupBy("cluster", "own").agg(F.ceil(F.sum("n") / BLOCK).alias("blocks"))
+    sided = nodes.join(sizes.select("cluster", "label", "own"), ["cluster", "label"])
+    counted = pools.select(F.col("cluster").alias("_c"), F.col("own").alias("_o"), "blocks")
+    placed = keep(sided.join(counted, (F.col("cluster") == F.col("_c")) & F.col("own").eqNullSafe(F.col("_o")))
+                  .withColumn("block", F.xxhash64("own", F.pmod(F.xxhash64("node"), F.col("blocks"))))
+                  .select("cluster", "own", "block", "node", "label"), "cluster-blocks")
+    blocks = placed.select("cluster", "own", "block").distinct()
+    second = blocks.select("cluster", F.col("own").alias("own2"), F.col("block").alias("block2"))
+    tasks = blocks.join(second, "cluster").where(
+        (F.col("block") <= F.col("block2")) & ~F.coalesce(F.col("own") == F.col("own2"), F.lit(False)))
+    tasks = tasks.select("cluster", F.struct("cluster", "block", "block2").alias("task"),
+                         F.explode(F.array_distinct(F.array("block", "block2"))).alias("block"))
+    held = (placed.select("cluster", "block", "node", "label").join(sets.select("node", "n_shingles", "shared"), "node")
+            .join(tasks, ["cluster", "block"]).select(F.xxhash64("task").alias("task"), "node", "label", "n_shingles", "shared"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        node, label, count = (table[c].to_numpy() for c in ("node", "label", "n_shingles"))
+        held = [np.frombuffer(x, "<u8") for x in table["shared"].to_pylist()]
+        row = np.repeat(np.arange(len(held)), [len(x) for x in held])
+        shingles, column, times = np.unique(np.concatenate(held), return_inverse=True, return_counts=True)
+        column = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[column]
+        both = np.zeros((len(held), len(held)), np.float32)
+        for begin in range(0, int((times > 1).sum()), 4096):
+            now = (column >= begin) & (column < begin + 4096)
+            grid = np.zeros((len(held), 4096), np.float32)
+            grid[row[now], column[now] - begin] = 1
+            both += grid @ grid.T
+        linked = (100 * both >= percent * (count[:, None] + count[None, :] - both)) & (label[:, None] < label[None, :])
+        found, group = [], dict(zip(label.tolist(), label.tolist()))
+
+        def top(x: int) -> int:
+            while group[x] != x:
+                x = group[x]
+            return x
+
+        for i, k in np.argwhere(linked).tolist():
+            a, b = top(int(label[i])), top(int(label[k]))
+            if a != b:
+                group[max(a, b)] = min(a, b)
+                found.append((int(node[i]), int(node[k])))
+        return pa.table({"src": pa.array([x for x, _ in found], pa.int64()), "dst": pa.array([x for _, x in found], pa.int64())})
+
+    return held.groupBy("task").applyInArrow(compare, "src long, dst long")
 
 
 def link_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``node, component`` of every node that links with another.  ``sets`` has one row per distinct set."""
     rows = keep(prefix_rows(sets, percent), "prefix-shingles")
-    links = labels = None
-    for round_no in range(PIVOT_ROUNDS + 1):
-        if labels is None:
-            labelled = rows.withColumn("label", F.col("node"))
-        else:
-            labelled = rows.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
-        buckets = labelled.groupBy("shingle").agg(
-            F.count(F.lit(1)).alias("members"), F.min("label").alias("_low"), F.max("label").alias("_high"))
-        # Later rounds need only buckets that were too large for all pairs and still hold several groups.
-        still = buckets.where(F.col("_low") != F.col("_high"))
-        if round_no:
-            still = still.where(F.col("members") > SMALL_BUCKET)
-        opened = keep(labelled.join(still.select("shingle", "members"), "shingle"), "open-buckets")
-        if opened.isEmpty():
-            break
-        rows = opened.select("shingle", "node", "size")
-        pairs = keep(_candidates(opened, round_no, percent), "candidate-pairs")
-        found = keep(similar_pairs(pairs, sets, percent), "similar-pairs")
-        links = found if links is None else links.unionByName(found)
-        labels = connected_components(links.select(F.col("src").alias("node")), links)
-    if labels is None:
-        return sets.select("node", F.col("node").alias("component")).limit(0)
-    return labels
+    buckets = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    rows = keep(rows.join(buckets, "shingle"), "prefix-buckets")
+    links = keep(similar_pairs(keep(_candidates(rows, percent), "candidate-pairs"), sets, percent), "similar-pairs")
+    labels = connected_components(links.select(F.col("src").alias("node")), links)
+
+    labelled = rows.where(F.col("members") > SMALL_BUCKET).join(labels, "node", "left").select(
+        "shingle", "node", F.coalesce("component", "node").alias("label"))
+    mixed = labelled.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    opened = keep(labelled.join(mixed.select("shingle"), "shingle"), "open-buckets")
+    if opened.isEmpty():
+        return labels
+    links = links.unionByName(keep(_link_blocks(opened, sets, percent), "similar-blocks"))
+    return connected_components(links.select(F.col("src").alias("node")), links)
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
