@@ -28,8 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelbook.llm.frames import add_columns, keep
-from reelbook.llm.words import ALPHANUMERIC, Words, find_words, rolling, slices, whole_runs
+from reelbook.llm.frames import add_columns, keep, pack_row, unpack_row
+from reelbook.llm.words import ALPHANUMERIC, Words, find_words, free_memory, rolling, slices, whole_runs
 
 WINDOW = 10
 SHINGLE = 3
@@ -109,6 +109,7 @@ def count_shingles(docs: DataFrame, groups: list[Windows]) -> dict[int, np.ndarr
             some = np.flatnonzero(total)
             yield pa.RecordBatch.from_pydict({
                 "size": np.full(len(some), size, np.int32), "place": some, "times": total[some]})
+        free_memory()
 
     rows = docs.select("text").mapInArrow(run, "size int, place long, times long")
     found = rows.groupBy("size", "place").agg(F.sum("times").alias("times")).toPandas()
@@ -216,5 +217,4 @@ def mark_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, dro
 
 def keep_clean(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` in which no benchmark passage occurs, with all their columns unchanged."""
-    tagged = docs.select(F.struct(*docs.columns).alias("_row"), "text")
-    return mark_passages(tagged, benchmark).where(F.size("hit_words") == 0).select("_row.*")
+    return unpack_row(mark_passages(pack_row(docs, "text"), benchmark).where(F.size("hit_words") == 0), docs, "text")

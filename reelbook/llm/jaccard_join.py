@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from reelbook.llm.frames import keep
 from reelbook.llm.repeats import deal_out, groups, held_keys, is_in, repeated_runs, run_keys
-from reelbook.llm.words import SPACED, find_words, mix, text_windows
+from reelbook.llm.words import SPACED, find_words, free_memory, mix, slices, text_windows
 from reelbook.operators.components import connected_components
 
 SHINGLE = 5
@@ -82,32 +82,37 @@ def shingle_sets(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -
         F.desc("times"), "key").limit(KNOWN_FREQUENT).toArrow()
     frequent = docs.sparkSession.sparkContext.broadcast(np.sort(top["key"].to_numpy().astype(np.uint64)))
 
+    kept = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.binary()),
+                      ("shared", pa.binary()), ("late", pa.binary())])
+
     def build(texts: pa.Table, found: pa.Table) -> pa.Table:
-        ids, counts, digests, shared, late = [], [], [], [], []
-        if texts.num_rows:
-            known = held_keys(found)
-            ids = texts["doc_id"].combine_chunks()
-            owner, hashes = text_windows(find_words(texts["text"].combine_chunks(), SPACED, lower=True), size)
-            order = np.lexsort((hashes, owner))
-            owner, hashes = owner[order], hashes[order]
-            new = np.ones(len(hashes), bool)
-            new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-            owner, hashes = owner[new], hashes[new]
-            keys = run_keys(hashes, parts)
-            twice, last = is_in(keys, known), is_in(keys, frequent.value)
-            at = np.searchsorted(owner, np.arange(texts.num_rows + 1))
-            counts = np.diff(at)
-            for a, b in zip(at[:-1], at[1:]):
-                own = twice[a:b]
-                if a == b or own.sum() <= b - a - prefix_length(b - a, percent):
-                    digests.append(None), shared.append(None), late.append(None)
-                else:
-                    digests.append(xxhash.xxh3_128_digest(hashes[a:b].tobytes()))
-                    shared.append(hashes[a:b][own].tobytes())
-                    late.append(last[a:b][own].tobytes())
-        return pa.table({"doc_id": pa.array(ids, pa.int64()), "n_shingles": pa.array(counts, pa.int64()),
-                         "digest": pa.array(digests, pa.binary()), "shared": pa.array(shared, pa.binary()),
-                         "late": pa.array(late, pa.binary())})
+        known = held_keys(found)
+        out = pa.Table.from_batches([describe(b, known) for b in slices(texts)], kept)
+        free_memory()
+        return out
+
+    def describe(texts: pa.Table, known: np.ndarray) -> pa.RecordBatch:
+        owner, hashes = text_windows(find_words(texts["text"].combine_chunks(), SPACED, lower=True), size)
+        order = np.lexsort((hashes, owner))
+        owner, hashes = owner[order], hashes[order]
+        new = np.ones(len(hashes), bool)
+        new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+        owner, hashes = owner[new], hashes[new]
+        keys = run_keys(hashes, parts)
+        twice, last = is_in(keys, known), is_in(keys, frequent.value)
+        at = np.searchsorted(owner, np.arange(texts.num_rows + 1))
+        digests, shared, late = [], [], []
+        for a, b in zip(at[:-1], at[1:]):
+            own = twice[a:b]
+            if a == b or own.sum() <= b - a - prefix_length(b - a, percent):
+                digests.append(None), shared.append(None), late.append(None)
+            else:
+                digests.append(xxhash.xxh3_128_digest(hashes[a:b].tobytes()))
+                shared.append(hashes[a:b][own].tobytes())
+                late.append(last[a:b][own].tobytes())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, f.type) for c, f in zip((texts["doc_id"].combine_chunks(), np.diff(at), digests, shared, late), kept)],
+            schema=kept)
 
     return dealt.groupBy("_part").cogroup(answers.where("part >= 0").groupBy("part")).applyInArrow(
         build, "doc_id long, n_shingles long, digest binary, shared binary, late binary")
@@ -153,6 +158,7 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) ->
                 both = len(np.intersect1d(x, y, assume_unique=True)) if near else 0
                 linked.append(100 * both >= percent * (n + m - both))
             yield b.select(["src", "dst"]).filter(pa.array(linked, pa.bool_()))
+        free_memory()
 
     return pairs.mapInArrow(compare, "src long, dst long")
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelbook.llm.frames import add_columns, keep
+from reelbook.llm.frames import add_columns, keep, pack_row, unpack_row
 from reelbook.llm.words import LINES, SPACED, find_words, mix, rolling, whole_runs
 
 MIN_WORDS = 50
@@ -53,7 +53,8 @@ MEASURES = ("n_words long, word_chars long, n_symbols long, n_lines long, n_dup_
 
 
 def _per_text(flags: np.ndarray, at: np.ndarray) -> np.ndarray:
-    total = np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])
+    total = np.zeros(len(flags) + 1, np.int32 if len(flags) < 1 << 31 else np.int64)
+    np.cumsum(flags, out=total[1:])
     return total[at[1:]] - total[at[:-1]]
 
 
@@ -71,8 +72,8 @@ def measure_texts(texts: pa.Array) -> dict[str, np.ndarray]:
         repeated[runs[times[which] > 1] + k] = True
 
     lines = find_words(texts, LINES)
-    filled = np.concatenate([[0], np.cumsum(SPACED[lines.data], dtype=np.int64)])
-    full = filled[lines.end] > filled[lines.start]
+    # A line is filled if a word begins in it.
+    full = np.searchsorted(words.start, lines.end) > np.searchsorted(words.start, lines.start)
     line_owner = lines.text_of[full]
     _, firsts = np.unique(mix(lines.hashes[full] + mix(line_owner.astype(np.uint64))), return_index=True)
     n_lines = np.bincount(line_owner, minlength=count)
@@ -144,5 +145,5 @@ def quality_report(docs: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, with all their columns unchanged."""
     accepted = keep(limits(measure(docs.select("lang", "source", "text"), drop=("text",))), "quality-limits")
-    tagged = docs.select(F.struct(*docs.columns).alias("_row"), "lang", "source", "text")
-    return judge(measure(tagged, drop=("text",)), accepted).where("kept").select("_row.*")
+    used = ("text", "lang", "source")
+    return unpack_row(judge(measure(pack_row(docs, *used)), accepted).where("kept"), docs, *used)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelbook.llm.frames import keep
-from reelbook.llm.words import slices
+from reelbook.llm.words import free_memory, slices
 
 #: Text bytes of the documents in one part.
 PART_BYTES = 8 << 20
@@ -110,6 +110,7 @@ def repeated_runs(docs: DataFrame, parts: int, find: Callable[[pa.Array], tuple[
                     rows.append((1, part, b"", groups(keys[own[a:b]])[0].tobytes(), b""))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, f.type) for c, f in zip(zip(*rows), wire)], schema=wire)
+        free_memory()
 
     def answer(table: pa.Table) -> pa.Table:
         kind, to = table["kind"][0].as_py(), table["to"][0].as_py()
@@ -131,6 +132,8 @@ def repeated_runs(docs: DataFrame, parts: int, find: Callable[[pa.Array], tuple[
         order = np.argsort(home[hit], kind="stable")
         who, at = groups(home[hit][order])
         out += [(int(p), keys[hit][order[a:b]].tobytes(), b"") for p, a, b in zip(who, at[:-1], at[1:])]
+        del keys, home, seen, order, hit
+        free_memory()
         columns = list(zip(*out)) or [[], [], []]
         return pa.table({"part": pa.array(columns[0], pa.int32()), "keys": pa.array(columns[1], pa.binary()),
                          "times": pa.array(columns[2], pa.binary())})

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from reelbook.llm.frames import keep
 from reelbook.llm.repeats import deal_out, groups, held_keys, is_in, repeated_runs, run_keys
-from reelbook.llm.words import SPACED, Words, find_words, rolling, whole_runs
+from reelbook.llm.words import SPACED, Words, find_words, free_memory, rolling, whole_runs
 
 WINDOW = 20
 
@@ -136,6 +136,7 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
         for count in kept.tolist():
             out.append(b" ".join([data[a:b] for a, b in zip(start[at:at + count], end[at:at + count])]))
             at += count
+        free_memory()
         return pa.table({"doc_id": texts["doc_id"].combine_chunks().take(pa.array(order)), "n_words": words.counts,
                          "n_removed": words.counts - kept, "kept_text": pa.array(out, pa.binary()).cast(pa.string())})
 

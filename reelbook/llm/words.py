@@ -7,6 +7,7 @@ too (``rolling``), so that equal runs can be found by comparing numbers.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 import xxhash
 
 #: Most text bytes that are worked on at a time; a longer text is worked on alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 #: Words longer than this are hashed one by one.
 _LONG = 64
 
@@ -41,6 +42,14 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
+def free_memory() -> None:
+    """Give memory that is no longer used back to the system: a worker process outlives its tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits; one to one."""
     x = x ^ (x >> np.uint64(32))
