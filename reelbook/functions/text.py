@@ -26,7 +26,7 @@ def _col(c) -> Column:
 
 def is_ascii_digits(text) -> Column:
     """True when the text is one or more ASCII digits only."""
-    return F.coalesce(_col(text).rlike("^[0-9]+$"), F.lit(False))
+    return F.coalesce(_col(text).rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def digits_to_int(text) -> Column:
@@ -49,7 +49,7 @@ def year_range_midpoint(text) -> Column:
     s = _col(text)
     first = F.substring(s, 1, 4)
     second = F.substring(s, 6, 1 << 30)
-    ranged = (F.length(first) == 4) & first.rlike("^[0-9]+$") & second.rlike("^[0-9]+$")
+    ranged = (F.length(first) == 4) & first.rlike(r"^[0-9]+\z") & second.rlike(r"^[0-9]+\z")
     total = first.try_cast("bigint") + second.try_cast("bigint")
     return (F.when(is_ascii_digits(s), s.try_cast("int"))
             .when(ranged, F.floor(total / 2).try_cast("int")))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelbook.session import checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component`` for every node; the component is its smallest node.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst``.
@@ -30,7 +30,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     all_nodes = nodes.select("node").unionByName(both_ways.select(F.col("src").alias("node")))
     labels = all_nodes.distinct().select("node", F.col("node").alias("label")).checkpoint()
 
-    for _ in range(max_rounds):
+    while True:
         offered = both_ways.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label")
         lowest = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
@@ -43,6 +43,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     return labels.withColumnRenamed("label", "component")

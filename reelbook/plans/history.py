@@ -24,7 +24,7 @@ from reelbook.sources.tables import Tables
 
 # Rating scores on the current site are whole numbers from 1 to 10.
 SCORES = range(1, 11)
-SCORE_PATTERN = r"^(10|[1-9])$"
+SCORE_PATTERN = r"^(10|[1-9])\z"
 
 
 def film_history(ledger: DataFrame) -> DataFrame:

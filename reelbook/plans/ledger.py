@@ -30,13 +30,15 @@ def normalize_ratings(vote_rows: DataFrame, by: Sequence[str] = ("user_id",)) ->
     other non-numeric years are dropped; blank rows (year 0) are kept.
     """
     distinct = vote_rows.select(*by, "date_text", "title", "year_text").dropDuplicates()
-    typed = distinct.select(
+    # One condition, so that a bad date fails the job on every row and whatever columns are used later.
+    numeric_year = digits_to_int("year_text").isNotNull()
+    kept = distinct.where(F.when(strict_site_time_year("date_text") < 0, F.lit(False)).otherwise(numeric_year))
+    return kept.select(
         *by,
         strict_site_time_year("date_text").alias("added_year"),
         "title",
         digits_to_int("year_text").alias("release_year"),
         F.lit(1).alias("seen"))
-    return typed.where(F.col("release_year").isNotNull())
 
 
 def current_watchlist(list_rows: DataFrame, export_files: DataFrame,
@@ -94,13 +96,16 @@ def write_user_table(df: DataFrame, path: str, buckets: int = 16,
                      replace: str = "all") -> None:
     """Write rows partitioned by user bucket and clustered by user.
 
+    Tasks follow the size of the data: a bucket that outgrows the advisory
+    partition size, such as that of a user with a tenth of all rows, is
+    written by several tasks into several files.
+
     ``replace='all'`` replaces the whole table; ``replace='touched'``
     replaces only the buckets present in ``df`` (every row of those
     buckets must then be in ``df``).
     """
     bucketed = df.withColumn(USER_BUCKET, user_bucket(buckets))
-    out = (bucketed.repartition(buckets, USER_BUCKET)
-           .sortWithinPartitions(USER_BUCKET, "user_id"))
+    out = bucketed.hint("rebalance", USER_BUCKET).sortWithinPartitions(USER_BUCKET, "user_id")
     mode = "dynamic" if replace == "touched" else "static"
     (out.write.mode("overwrite").option("partitionOverwriteMode", mode)
      .partitionBy(USER_BUCKET).parquet(path))

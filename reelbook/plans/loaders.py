@@ -35,7 +35,9 @@ def _known_files(export_files: DataFrame, kind: str) -> DataFrame:
 
 
 def _write_outcomes(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    # Both outcomes are replaced, so rows set aside by an earlier run do not stay when this one has none.
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("outcome").parquet(path))
 
 
 def _read_outcome(spark: SparkSession, path: str, outcome: str, columns) -> DataFrame:

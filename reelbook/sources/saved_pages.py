@@ -12,6 +12,8 @@ without one task per file.
 
 from __future__ import annotations
 
+from urllib.parse import quote, urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +26,8 @@ def read_saved_pages(spark: SparkSession, folder: str, user_id: int | None = Non
     """Page rows (``page_id, user_id, file_path, saved_at, html``) of every ``.html`` file.
 
     ``user_id`` names the owner of every page; without it the owner is the
-    first group of ``user_pattern`` found in the file path (null when the
-    path has none).  ``page_id`` is a 64-bit hash of the file path, stable
+    first group of ``user_pattern`` found in the part of the file path below
+    ``folder`` (null when that has none).  ``page_id`` is a 64-bit hash of the file path, stable
     across runs; two paths share an id with odds of about one in 3,700
     at a hundred million pages, and ``file_path`` stays the exact key.
     ``saved_at`` is the file's modification time.  An
@@ -38,7 +40,9 @@ def read_saved_pages(spark: SparkSession, folder: str, user_id: int | None = Non
     if user_id is not None:
         owner = F.lit(user_id).cast("bigint")
     else:
-        owner = F.nullif(F.regexp_extract(path, user_pattern, 1), F.lit("")).try_cast("bigint")
+        base = quote(urlsplit(folder).path.rstrip("/"))
+        below = F.substring(path, F.locate(base, path) + len(base), F.length(path)) if base else path
+        owner = F.nullif(F.regexp_extract(below, user_pattern, 1), F.lit("")).try_cast("bigint")
     return raw.select(
         F.xxhash64(path).alias("page_id"),
         owner.alias("user_id"),
