@@ -56,8 +56,9 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
 def filter_watchlist(list_rows: DataFrame, list_title: str = WATCHLIST_TITLE) -> DataFrame:
     """Rows of the watchlist, compared exactly, once per (export_id, row_no)."""
     watch = list_rows.where(F.col("list_title") == F.lit(list_title))
+    owner = [c for c in watch.columns if c == "user_id"]
     return distinct_rows(watch).select(
-        "export_id", "user_id", "row_no", "date_text", "title", "year_text")
+        "export_id", *owner, "row_no", "date_text", "title", "year_text")
 
 
 def dedup_keep_first(watch: DataFrame, export_files: DataFrame,

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelbook.functions import WATCHLIST_TITLE, site_time_year
-from reelbook.plans.ledger import ledger_from_tables
+from reelbook.plans.ledger import build_ledger, ledger_from_tables
 from reelbook.sources.tables import Tables
 
 # Rating scores on the current site are whole numbers from 1 to 10.
@@ -188,3 +188,64 @@ def run_list_file_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_rating_score_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rating_score_profile(Tables(spark, tables_dir).vote_rows())
 
+
+
+def list_churn(snapshots: DataFrame, films: DataFrame) -> DataFrame:
+    """Films that entered or left each user's watchlist between consecutive full snapshots.
+
+    Every snapshot's films are counted once for the pair that it ends and
+    once for the pair that it begins; a film seen on one side only has
+    changed.  Counting needs no join of two film lists, so a user with very
+    long lists is spread over many tasks.
+    """
+    in_time = Window.partitionBy("user_id").orderBy("taken_at", "snapshot_id")
+    pairs = (snapshots.dropDuplicates(["snapshot_id"])
+             .select("user_id", F.col("snapshot_id").alias("from_snapshot_id"),
+                     F.lead("snapshot_id").over(in_time).alias("to_snapshot_id"))
+             .where(F.col("to_snapshot_id").isNotNull()))
+    sides = pairs.select("*", F.explode(F.array(
+        F.struct(F.col("from_snapshot_id").alias("snapshot_id"), F.lit("left").alias("change")),
+        F.struct(F.col("to_snapshot_id").alias("snapshot_id"), F.lit("entered").alias("change")))).alias("side"))
+    held = (films.dropDuplicates(["snapshot_id", "film_id"])
+            .select("snapshot_id", "film_id", "title", "year_text")
+            .join(sides.select("user_id", "from_snapshot_id", "to_snapshot_id", "side.*"), "snapshot_id"))
+    return (held.groupBy("user_id", "from_snapshot_id", "to_snapshot_id", "film_id")
+            .agg(F.count(F.lit(1)).alias("_sides"),
+                 F.max(F.struct("change", "title", "year_text")).alias("_film"))
+            .where(F.col("_sides") == 1)
+            .select("user_id", "from_snapshot_id", "to_snapshot_id", "film_id", "_film.*"))
+
+
+def watchlist_survival(ledger: DataFrame) -> DataFrame:
+    """Per user and number of years, the share of watchlist films that still wait (Kaplan-Meier).
+
+    Films not watched by the user's last year count as waiting until then.
+    """
+    last = ledger.groupBy("user_id").agg(F.max("added_year").alias("last_year"))
+    named = ledger.where(F.col("title").isNotNull())
+    films = named.groupBy("user_id", "title", "release_year").agg(
+        F.min(F.when(F.col("seen") == 0, F.col("added_year"))).alias("listed_year"),
+        F.array_sort(F.collect_set(F.when(F.col("seen") == 1, F.col("added_year")))).alias("rated"))
+    films = films.where(F.col("listed_year").isNotNull()).withColumn(
+        "watched_year", F.get(F.filter("rated", lambda y: y >= F.col("listed_year")), F.lit(0)))
+    waits = films.join(last, "user_id").groupBy(
+        "user_id", (F.coalesce("watched_year", "last_year") - F.col("listed_year")).alias("age")).agg(
+        F.count(F.lit(1)).alias("ended"), F.count("watched_year").alias("watched"))
+    longest = waits.groupBy("user_id").agg(F.max("age").alias("longest"))
+    ages = longest.select("user_id", F.explode(F.sequence(F.lit(0), F.col("longest"))).alias("age"))
+    filled = ages.join(waits, ["user_id", "age"], "left").fillna(0, ["ended", "watched"])
+    by_age = Window.partitionBy("user_id").orderBy("age")
+    from_age = by_age.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    at_risk = filled.withColumn("at_risk", F.sum("ended").over(from_age))
+    return at_risk.select("user_id", "age", "at_risk", "watched", F.product(
+        1 - F.col("watched") / F.col("at_risk")).over(by_age).alias("unwatched_share"))
+
+
+def run_list_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return list_churn(t.list_snapshots(), t.snapshot_films())
+
+
+def run_watchlist_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Over the ledger, written once because it is read for films and for each user's last year."""
+    return watchlist_survival(build_ledger(spark, tables_dir))

@@ -124,6 +124,21 @@ def build_ledger(spark: SparkSession, tables_dir: str, out_path: str | None = No
     return read_user_table(spark, path, LEDGER_COLUMNS)
 
 
+def single_account_ledger(vote_rows: DataFrame, list_rows: DataFrame, legacy_rows: DataFrame,
+                          export_files: DataFrame) -> DataFrame:
+    """The ledger of one account whose exports carry no ``user_id``; all files belong together."""
+    seen = normalize_ratings(vote_rows, by=())
+    unseen = reconcile_watchlists(list_rows, legacy_rows, export_files, by=())
+    return seen.unionByName(unseen)
+
+
+def run_single_account_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All export files taken as one account's, whatever owner the tables name."""
+    t = Tables(spark, tables_dir)
+    return single_account_ledger(*[rows.drop("user_id") for rows in (
+        t.vote_rows(), t.list_rows(), t.legacy_rows(), t.export_files())])
+
+
 def run_normalize_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize_ratings(Tables(spark, tables_dir).vote_rows())
 

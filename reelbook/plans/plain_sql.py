@@ -521,3 +521,45 @@ SELECT user_id, rated_year, ratings, scored, mean_score,
        mean_score - lag(mean_score) OVER (PARTITION BY user_id ORDER BY rated_year) AS mean_change,
        {", ".join(f"score_{s}" for s in range(1, 11))}
 FROM per_year"""
+
+# Films on one of two consecutive full snapshots of a user's watchlist.
+LIST_CHURN = """WITH pairs AS (
+  SELECT user_id, snapshot_id AS from_snapshot_id,
+         lead(snapshot_id) OVER (PARTITION BY user_id ORDER BY taken_at, snapshot_id) AS to_snapshot_id
+  FROM (SELECT DISTINCT * FROM list_snapshots)
+),
+films AS (SELECT DISTINCT ON (snapshot_id, film_id) snapshot_id, film_id, title, year_text FROM snapshot_films)
+SELECT user_id, from_snapshot_id, to_snapshot_id, film_id, 'entered' AS change, title, year_text
+FROM pairs p JOIN films f ON f.snapshot_id = p.to_snapshot_id
+WHERE NOT EXISTS (SELECT 1 FROM films o WHERE o.snapshot_id = p.from_snapshot_id AND o.film_id = f.film_id)
+UNION ALL
+SELECT user_id, from_snapshot_id, to_snapshot_id, film_id, 'left' AS change, title, year_text
+FROM pairs p JOIN films f ON f.snapshot_id = p.from_snapshot_id
+WHERE to_snapshot_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM films o WHERE o.snapshot_id = p.to_snapshot_id AND o.film_id = f.film_id)"""
+
+# Share of listed films that still wait after each number of years.
+WATCHLIST_SURVIVAL = f"""WITH {LEDGER_CTES},
+listed AS (
+  SELECT user_id, title, release_year, min(added_year) AS listed_year
+  FROM ledger WHERE seen = 0 AND title IS NOT NULL GROUP BY ALL
+),
+films AS (
+  SELECT l.user_id, l.listed_year,
+         (SELECT min(added_year) FROM ledger s WHERE s.seen = 1 AND s.user_id = l.user_id AND s.title = l.title
+            AND s.release_year = l.release_year AND s.added_year >= l.listed_year) AS watched_year,
+         (SELECT max(added_year) FROM ledger a WHERE a.user_id = l.user_id) AS last_year
+  FROM listed l
+),
+waits AS (
+  SELECT user_id, coalesce(watched_year, last_year) - listed_year AS wait, watched_year IS NOT NULL AS watched FROM films
+),
+ages AS (SELECT user_id, CAST(unnest(range(0, max(wait) + 1)) AS INT) AS age FROM waits GROUP BY user_id),
+counts AS (
+  SELECT a.user_id, a.age, count(*)::BIGINT AS at_risk,
+         count(*) FILTER (WHERE w.watched AND w.wait = a.age)::BIGINT AS watched
+  FROM ages a JOIN waits w ON w.user_id = a.user_id AND w.wait >= a.age GROUP BY a.user_id, a.age
+)
+SELECT user_id, age, at_risk, watched,
+       product(1 - watched / at_risk) OVER (PARTITION BY user_id ORDER BY age) AS unwatched_share
+FROM counts"""

@@ -15,6 +15,8 @@ VOTE_ROWS = "vote_rows"
 LIST_ROWS = "list_rows"
 LEGACY_ROWS = "legacy_rows"
 WATCH_PAGES = "watch_pages"
+LIST_SNAPSHOTS = "list_snapshots"
+SNAPSHOT_FILMS = "snapshot_films"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -45,5 +47,11 @@ class Tables:
     def legacy_rows(self) -> DataFrame:
         return read_table(self.spark, self.tables_dir, LEGACY_ROWS)
 
+    def list_snapshots(self) -> DataFrame:
+        return read_table(self.spark, self.tables_dir, LIST_SNAPSHOTS)
+
+    def snapshot_films(self) -> DataFrame:
+        return read_table(self.spark, self.tables_dir, SNAPSHOT_FILMS)
+
     def watch_pages(self) -> DataFrame:
         return read_table(self.spark, self.tables_dir, WATCH_PAGES)

@@ -10,7 +10,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["export_files", "vote_rows", "list_rows", "legacy_rows", "watch_pages"]
+TABLES = ["export_files", "vote_rows", "list_rows", "legacy_rows", "watch_pages",
+          "list_snapshots", "snapshot_films"]
 
 
 def duck(tables_dir: str, sql: str):

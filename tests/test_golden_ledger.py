@@ -62,3 +62,19 @@ def test_null_watchlist_date_only_drops_that_row(spark):
     unseen = reconcile_watchlists(lists.unionByName(extra), legacy, files)
     assert unseen.where(F.col("title") == "Без даты").count() == 0
     assert unseen.count() == 6
+
+
+def test_single_account_needs_no_user_column(spark, odd):
+    """All files of all users, taken as one account, give what one user with those files would get."""
+    from reelbook.plans.ledger import run_single_account_ledger, normalize_ratings, reconcile_watchlists
+    from reelbook.sources.tables import Tables
+    from pyspark.sql import functions as F
+
+    t = Tables(spark, odd)
+    votes, lists, legacy, files = (x.withColumn("user_id", F.lit(1)) for x in (
+        t.vote_rows(), t.list_rows(), t.legacy_rows(), t.export_files()))
+    one = normalize_ratings(votes).unionByName(reconcile_watchlists(lists, legacy, files)).drop("user_id")
+    single = run_single_account_ledger(spark, odd)
+    assert single.columns == ["added_year", "title", "release_year", "seen"]
+    assert single.count() > 0
+    assert single.exceptAll(one).count() == 0 and one.exceptAll(single).count() == 0
