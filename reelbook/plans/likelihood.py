@@ -26,8 +26,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelbook.plans.ledger import ledger_from_tables
-from reelbook.sources.tables import Tables
+from reelbook.plans.ledger import build_ledger
 
 FEATURES = ["fresh", "waited", "film_age", "user_ratings", "user_listings", "film_raters"]
 FILM = ["user_id", "title", "release_year"]
@@ -111,4 +110,4 @@ def watch_likelihood(ledger: DataFrame) -> DataFrame:
 
 
 def run_watch_likelihood(spark, tables_dir):
-    return watch_likelihood(ledger_from_tables(Tables(spark, tables_dir)))
+    return watch_likelihood(build_ledger(spark, tables_dir))

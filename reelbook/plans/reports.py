@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelbook.operators.ranking import positions_within, top_k
 from reelbook.operators.snapshots import cumulative_counts, status_counts
-from reelbook.plans.ledger import ledger_from_tables, normalize_ratings
+from reelbook.plans.ledger import build_ledger, ledger_from_tables, normalize_ratings
 from reelbook.sources.tables import Tables
 
 
@@ -294,7 +294,7 @@ def run_rating_snapshots(spark, tables_dir):
 
 
 def run_all_users_snapshots(spark, tables_dir):
-    return all_users_snapshots(_ledger(spark, tables_dir))
+    return all_users_snapshots(build_ledger(spark, tables_dir))
 
 
 def run_snapshot_deltas(spark, tables_dir):
@@ -330,11 +330,11 @@ def run_activity_by_year(spark, tables_dir):
 
 
 def run_ledger_by_release_year(spark, tables_dir):
-    return ledger_by_release_year(_ledger(spark, tables_dir))
+    return ledger_by_release_year(build_ledger(spark, tables_dir))
 
 
 def run_backlog_age_quantiles(spark, tables_dir):
-    return backlog_age_quantiles(_ledger(spark, tables_dir))
+    return backlog_age_quantiles(build_ledger(spark, tables_dir))
 
 
 def run_most_wanted_films(spark, tables_dir, k: int = 20):
