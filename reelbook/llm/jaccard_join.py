@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelbook.llm.frames import keep
-from reelbook.llm.repeats import deal_out, groups, held_keys, is_in, repeated_runs, run_keys
+from reelbook.llm.repeats import deal_out, held_keys, is_in, repeated_runs, run_keys
 from reelbook.llm.words import SPACED, find_words, free_memory, mix, slices, text_windows
 from reelbook.operators.components import connected_components
 

@@ -24,7 +24,6 @@ import datetime
 import hashlib
 import io
 import math
-import os
 import re
 import struct
 import uuid
