@@ -1,7 +1,6 @@
 """Edge cases of the text and date rules."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from reelbook.functions import (
     caption_original_title,
