@@ -159,22 +159,29 @@ def legacy_added_year(date_col: str = "date_added_kp") -> Column:
     return strict_dotted_date_year(date_col)
 
 
-def merge_pairs(matched: DataFrame, legacy_year: Column | None = None,
-                by: Sequence[str] = ("user_id",)) -> DataFrame:
-    """Per matched pair, the unseen ledger fields with the right priorities.
+def pair_fields(legacy_year: Column | None = None) -> dict[str, Column]:
+    """Ledger fields of a matched pair, by name.
 
     The add year prefers the old site even when it is later; title and
-    release year prefer the current site.  Pairs without a numeric release
-    year (series ranges) or without any add year are dropped.
+    release year prefer the current site.
     """
     if legacy_year is None:
         legacy_year = legacy_added_year()
     legacy_year = F.when(F.col("legacy_row_no").isNotNull(), legacy_year)
-    out = matched.select(
-        *by,
-        F.coalesce(legacy_year, F.col("current_added_year")).cast("int").alias("added_year"),
-        F.coalesce(F.col("title"), F.col("movie")).alias("title"),
-        digits_to_int(F.coalesce(F.col("current_year_text"), F.col("legacy_year_text")))
-        .alias("release_year"),
-        F.col("side"))
+    return {
+        "added_year": F.coalesce(legacy_year, F.col("current_added_year")).cast("int"),
+        "title": F.coalesce(F.col("title"), F.col("movie")),
+        "release_year": digits_to_int(F.coalesce(F.col("current_year_text"), F.col("legacy_year_text"))),
+    }
+
+
+def merge_pairs(matched: DataFrame, legacy_year: Column | None = None,
+                by: Sequence[str] = ("user_id",)) -> DataFrame:
+    """Per matched pair, the unseen ledger fields with the right priorities.
+
+    Pairs without a numeric release year (series ranges) or without any add
+    year are dropped.
+    """
+    fields = [c.alias(name) for name, c in pair_fields(legacy_year).items()]
+    out = matched.select(*by, *fields, F.col("side"))
     return out.where(F.col("release_year").isNotNull() & F.col("added_year").isNotNull())

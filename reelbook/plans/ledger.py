@@ -17,6 +17,12 @@ from pyspark.sql import functions as F
 from reelbook.functions import digits_to_int, strict_site_time_year
 from reelbook.operators import watchlist as wl
 from reelbook.session import work_path
+from reelbook.sources.site_exports import (
+    LEGACY_HEADER,
+    LISTS_HEADER,
+    VOTES_HEADER,
+    read_site_exports,
+)
 from reelbook.sources.tables import Tables
 
 LEDGER_COLUMNS = ["user_id", "added_year", "title", "release_year", "seen"]
@@ -92,22 +98,16 @@ def user_bucket(buckets: int):
     return F.pmod(F.xxhash64(F.col("user_id")), F.lit(buckets)).cast("int")
 
 
-def write_user_table(df: DataFrame, path: str, buckets: int = 16,
-                     replace: str = "all") -> None:
-    """Write rows partitioned by user bucket and clustered by user.
+def write_user_table(df: DataFrame, path: str, buckets: int = 16) -> None:
+    """Write rows partitioned by user bucket and clustered by user, replacing the whole table.
 
     Tasks follow the size of the data: a bucket that outgrows the advisory
     partition size, such as that of a user with a tenth of all rows, is
     written by several tasks into several files.
-
-    ``replace='all'`` replaces the whole table; ``replace='touched'``
-    replaces only the buckets present in ``df`` (every row of those
-    buckets must then be in ``df``).
     """
     bucketed = df.withColumn(USER_BUCKET, user_bucket(buckets))
     out = bucketed.hint("rebalance", USER_BUCKET).sortWithinPartitions(USER_BUCKET, "user_id")
-    mode = "dynamic" if replace == "touched" else "static"
-    (out.write.mode("overwrite").option("partitionOverwriteMode", mode)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(USER_BUCKET).parquet(path))
 
 
@@ -124,6 +124,28 @@ def build_ledger(spark: SparkSession, tables_dir: str, out_path: str | None = No
     return read_user_table(spark, path, LEDGER_COLUMNS)
 
 
+def ledger_from_export_files(spark: SparkSession, folder: str, export_files: DataFrame,
+                             out_path: str | None = None, buckets: int = 16) -> DataFrame:
+    """The ledger built straight from delivered files, written as a table and returned.
+
+    ``folder`` holds ``votes``, ``lists`` and ``legacy``, each with files named
+    ``<export_id>.tsv``.  ``export_files`` gives only each file's owner, kind
+    and export time.  Every field is read as text and an empty one is null.
+    """
+    def rows(kind: str, header: dict[str, str], encoding: str) -> DataFrame:
+        read = read_site_exports(spark, f"{folder}/{kind}", header, encoding)
+        texts = {c: F.nullif(F.col(c), F.lit("")) for c in header.values()}
+        owners = export_files.where(F.col("kind") == kind).select("export_id", "user_id")
+        return read.withColumns(texts).join(owners, "export_id")
+
+    seen = normalize_ratings(rows("votes", VOTES_HEADER, "UTF-16"))
+    unseen = reconcile_watchlists(rows("lists", LISTS_HEADER, "UTF-16"),
+                                  rows("legacy", LEGACY_HEADER, "UTF-8"), export_files)
+    path = out_path or work_path(spark, "ledger-from-files")
+    write_user_table(stack_ledger(seen, unseen), path, buckets)
+    return read_user_table(spark, path, LEDGER_COLUMNS)
+
+
 def single_account_ledger(vote_rows: DataFrame, list_rows: DataFrame, legacy_rows: DataFrame,
                           export_files: DataFrame) -> DataFrame:
     """The ledger of one account whose exports carry no ``user_id``; all files belong together."""

@@ -563,3 +563,40 @@ counts AS (
 SELECT user_id, age, at_risk, watched,
        product(1 - watched / at_risk) OVER (PARTITION BY user_id ORDER BY age) AS unwatched_share
 FROM counts"""
+
+INPUT_ROW_AUDIT = f"""WITH {MATCH_CTES},
+vote_lines AS (
+  SELECT DISTINCT ON (v.export_id, v.row_no) v.*, f.exported_at
+  FROM vote_rows v LEFT JOIN export_files f ON f.export_id = v.export_id
+),
+vote_fates AS (
+  SELECT 'votes' AS source, export_id, row_no, user_id,
+         CASE WHEN row_number() OVER (PARTITION BY user_id, date_text, title, year_text
+                                      ORDER BY exported_at ASC NULLS LAST, export_id, row_no) > 1 THEN 'repeat'
+              WHEN NOT coalesce(regexp_full_match(year_text, '[0-9]+'), false) THEN 'no_year' ELSE 'kept' END AS fate
+  FROM vote_lines
+),
+pair_fates AS (
+  SELECT legacy_export_id, legacy_row_no, current_export_id, current_row_no,
+         coalesce(regexp_full_match(coalesce(current_year_text, legacy_year_text), '[0-9]+'), false) AS has_year,
+         legacy_row_no IS NOT NULL AND date_added_kp IS NOT NULL OR current_added_year IS NOT NULL AS has_date
+  FROM matched
+),
+list_fates AS (
+  SELECT 'lists' AS source, l.export_id, l.row_no, l.user_id,
+         CASE WHEN EXISTS (FROM pair_fates p WHERE p.current_export_id = l.export_id AND p.current_row_no = l.row_no
+                           AND has_year AND has_date) THEN 'kept'
+              WHEN l.list_title <> {WATCHLIST} THEN 'other_list'
+              WHEN NOT EXISTS (FROM kept k WHERE k.export_id = l.export_id AND k.row_no = l.row_no) THEN 'repeat'
+              WHEN l.title IS NULL OR l.year_text IS NULL THEN 'no_key'
+              WHEN NOT regexp_full_match(l.year_text, '[0-9]+') THEN 'no_year' ELSE 'no_date' END AS fate
+  FROM (SELECT DISTINCT ON (export_id, row_no) * FROM list_rows) l
+),
+legacy_fates AS (
+  SELECT DISTINCT ON (k.export_id, k.row_no) 'legacy' AS source, k.export_id, k.row_no, k.user_id,
+         CASE WHEN k.match_key IS NULL THEN 'no_key' WHEN p.has_year AND p.has_date THEN 'kept'
+              WHEN NOT p.has_year THEN 'no_year' ELSE 'no_date' END AS fate
+  FROM legacy_keys k LEFT JOIN pair_fates p ON p.legacy_export_id = k.export_id AND p.legacy_row_no = k.row_no
+  ORDER BY k.export_id, k.row_no, fate = 'kept' DESC
+)
+FROM vote_fates UNION ALL FROM list_fates UNION ALL FROM legacy_fates"""

@@ -8,8 +8,11 @@ import tempfile
 
 from reelbook.plans.exports import read_exported_rows, read_ledger_csv, write_ledger_csv
 from reelbook.plans.extract import read_legacy_tsv, write_legacy_tsv
+from reelbook.plans.ledger import ledger_from_export_files
 from reelbook.sources.saved_pages import read_saved_pages
 
+from tests.fixtures import FILES_SCHEMA, GOLDEN_LEDGER, T0, golden
+
 TRICKY = [" leading", "trailing ", 'with "quotes"', "comma, inside", "tab\tinside",
           "line\nbreak", "crlf\r\nbreak", "no break space", "NA", "null", "", None,
           "Ёлки & «Палки»", "Й decomposed"]
@@ -71,6 +74,33 @@ def test_site_exports_by_header_name(spark):
     assert got == want
 
 
+def test_ledger_from_export_files(spark):
+    root = _tmp()
+    files, votes, lists, legacy = golden(spark)
+
+    def table(rows, names):
+        lines = ["\t".join(names)] + ["\t".join(r[ours] or "" for ours in names.values()) for r in rows]
+        return "\r\n".join(lines) + "\r\n"
+
+    votes, lists, legacy = [df.orderBy("row_no").collect() for df in (votes, lists, legacy)]
+    # The two rating files order their columns differently; one list file has no rows.
+    _write(f"{root}/votes/1.tsv", table(votes[:2], {
+        "Date": "date_text", "Title": "title", "Year": "year_text", "Score": "score"}), "utf-16-le", b"\xff\xfe")
+    _write(f"{root}/votes/4.tsv", table(votes[2:], {
+        "Year": "year_text", "Score": "score", "Title": "title", "Date": "date_text"}), "utf-16-be", b"\xfe\xff")
+    lists_header = {"Title": "title", "ListTitle": "list_title", "Year": "year_text", "Date": "date_text"}
+    _write(f"{root}/lists/2.tsv", table(lists, lists_header), "utf-16-le", b"\xff\xfe")
+    _write(f"{root}/lists/5.tsv", table([], lists_header), "utf-16-le", b"\xff\xfe")
+    _write(f"{root}/legacy/3.tsv", table(legacy, {
+        "number": "number", "movie": "movie", "year": "year_text", "orig_name": "orig_name",
+        "date_added_kp": "date_added_kp"}), "utf-8", b"")
+    more = spark.createDataFrame([(4, 7, "votes", "w.csv", "UTF-16BE", T0, T0),
+                                  (5, 7, "lists", "m.csv", "UTF-16LE", T0, T0)], FILES_SCHEMA)
+    ledger = ledger_from_export_files(spark, root, files.unionByName(more), os.path.join(root, "ledger"))
+    assert {r.user_id for r in ledger.collect()} == {7}
+    assert sorted(tuple(r)[1:] for r in ledger.collect()) == sorted(GOLDEN_LEDGER)
+
+
 def test_saved_pages_read_whole(spark):
     # Made-up pages for the test: a nested folder, CRLF and a trailing newline kept, other files skipped.
     root = _tmp()
