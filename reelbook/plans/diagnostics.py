@@ -24,6 +24,7 @@ from reelbook.plans.ledger import (
     normalize_ratings,
     reconcile_pairs,
 )
+from reelbook.session import work_path
 from reelbook.sources.tables import Tables
 
 
@@ -115,8 +116,14 @@ def match_rate_by_user(list_rows, legacy_rows, export_files) -> DataFrame:
 
 
 def near_miss_titles(list_rows, legacy_rows, export_files) -> DataFrame:
-    """Unmatched rows of both sites whose keys agree after loose text normalization."""
-    m = match_watchlists(list_rows, legacy_rows, export_files)
+    """Unmatched rows of both sites whose keys agree after loose text normalization.
+
+    The unmatched rows are written once, so that the match runs once for both sides.
+    """
+    path = work_path(list_rows.sparkSession, "unmatched-films")
+    (match_watchlists(list_rows, legacy_rows, export_files).where(F.col("side") != wl.SIDE_BOTH)
+     .select("user_id", "match_key", "side", "legacy_year_text", "current_year_text").write.parquet(path))
+    m = list_rows.sparkSession.read.parquet(path)
 
     def loose(side, year_col):
         rows = m.where(F.col("side") == side)

@@ -1,9 +1,11 @@
-"""The watch likelihood model beats chance on films it has not seen."""
+"""The watch likelihood model: held-out films, held-out later years, and whom it scores."""
+
+import random
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from reelbook.plans.likelihood import fit_model, pending_examples, watch_likelihood
+from reelbook.plans.likelihood import fit_model, pending_examples, score, watch_likelihood
 from reelbook.plans.ledger import ledger_from_tables
 from reelbook.sources.tables import Tables
 
@@ -18,6 +20,29 @@ def test_held_out_auc(spark, sf001):
     assert auc > 0.55
 
 
+def test_later_years_beat_the_base_rate(spark):
+    # Made-up ledger: half of the users watch most films in the year they list them, the others few.
+    rng, rows = random.Random(3), []
+    for user in range(60):
+        for film in range(60):
+            listed = rng.randrange(2008, 2020)
+            rows.append((user, listed, f"{user}-{film}", 2000, 0))
+            for year in range(listed, 2020):
+                if rng.random() < ((0.7 if year == listed else 0.1) if user % 2 else 0.04):
+                    rows.append((user, year, f"{user}-{film}", 2000, 1))
+                    break
+    ledger = spark.createDataFrame(rows, "user_id bigint, added_year int, title string, release_year int, seen int")
+    examples = pending_examples(ledger).where(F.col("label").isNotNull()).cache()
+    earlier, later = examples.where("year < 2017"), examples.where("year >= 2017")
+    rate = earlier.agg(F.avg("label")).first()[0]
+
+    def loss(chance):
+        return -F.avg(F.when(F.col("label") == 1, F.log(chance)).otherwise(F.log(1 - chance)))
+
+    ours, base = score(fit_model(earlier), later).agg(loss(F.col("score")), loss(F.lit(rate))).first()
+    assert ours < 0.95 * base
+
+
 def test_scores_every_pending_film_once(spark, sf001):
     ledger = ledger_from_tables(Tables(spark, sf001)).cache()
     scored = watch_likelihood(ledger)
