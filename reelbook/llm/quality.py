@@ -3,8 +3,9 @@
 For each language and source, mergeable quantile sketches (KLL) describe how
 texts of that group usually look.  A text is rejected where it lies far
 outside its own group.  Sketches are built per task and merged, so a source
-with a third of all rows costs no more than any other; small groups take the
-limits of their language, and small languages those of the whole corpus.
+with a third of all rows costs no more than any other.  The fewer texts a group
+has, the more its language counts too, and for small languages the whole corpus.
+There is no size at which this changes at once.
 
 A text always fails that has fewer than ``MIN_WORDS`` words, or more than half
 of whose words lie in three-word runs that the text repeats.
@@ -20,15 +21,15 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelbook.llm.frames import add_columns, keep, pack_row, unpack_row
 from reelbook.llm.words import LINES, SPACED, find_words, mix, rolling, whole_runs
 
 MIN_WORDS = 50
-#: Groups with fewer judged texts use the limits of the next wider group.
-MIN_GROUP = 200
+#: Judged texts at which a group counts as much as the next wider group.  From here on its median is always accepted.
+EVEN = 20
 #: Accuracy parameter of the sketches: ranks are off by about 1 %.
 SKETCH_K = 400
 
@@ -94,6 +95,21 @@ def measure(docs: DataFrame, drop: tuple[str, ...] = ()) -> DataFrame:
                           | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
 
 
+def _quantiles(sketch: str) -> list[Column]:
+    return [F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.1, 0.5, 0.9)]
+
+
+def _blend(own: list[Column], wider: list[Column], count: Column) -> tuple[list[Column], Column]:
+    """Quantiles between those of a group and of the next wider one, and how far the true median may be from theirs.
+
+    The second is the deviation of a value that is the group's median with the
+    group's weight and else the wider one's.
+    """
+    weight = count / (count + EVEN)
+    between = [weight * a + (1 - weight) * b for a, b in zip(own, wider)]
+    return between, F.sqrt(weight * (1 - weight)) * F.abs(own[1] - wider[1])
+
+
 def limits(measured: DataFrame) -> DataFrame:
     """Lowest and highest accepted ratios per language and source, from all texts that pass the base rules."""
     judged = measured.where(~F.col("base_failed"))
@@ -113,12 +129,12 @@ def limits(measured: DataFrame) -> DataFrame:
               .join(whole, F.lit(True), "left"))
     bounds = []
     for name, (_, least, both) in RATIOS.items():
-        sketch = (F.when(F.col("_n") >= MIN_GROUP, F.col(name))
-                  .when(F.col("_n_lang") >= MIN_GROUP, F.col(f"{name}_lang")).otherwise(F.col(f"{name}_all")))
-        low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.1, 0.5, 0.9))
-        bounds.append((middle + F.greatest(FAR * (middle - low), F.lit(least))).alias(f"{name}_max"))
+        whole_corpus, language, own = (_quantiles(f"{name}{suffix}") for suffix in ("_all", "_lang", ""))
+        wider, _ = _blend(language, whole_corpus, F.col("_n_lang"))
+        (low, middle, high), doubt = _blend(own, wider, F.col("_n"))
+        bounds.append((middle + doubt + F.greatest(FAR * (middle - low), F.lit(least))).alias(f"{name}_max"))
         if both:
-            bounds.append((middle - F.greatest(FAR * (high - middle), F.lit(least))).alias(f"{name}_min"))
+            bounds.append((middle - doubt - F.greatest(FAR * (high - middle), F.lit(least))).alias(f"{name}_min"))
     return joined.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *bounds)
 
 

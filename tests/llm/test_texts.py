@@ -45,6 +45,19 @@ def test_quality_limits_follow_the_group(spark):
     assert kept.columns == docs.columns and kept.count() == 600
 
 
+@pytest.mark.parametrize("size", [50, 150, 300])
+def test_unusual_sources_keep_their_texts_at_any_size(spark, size):
+    def text(i, mark):
+        return " ".join(f"word{i}x{k}" + mark * (k % 10 < 9) for k in range(60))
+
+    rows = [(i, text(i, ""), "en", "prose") for i in range(300)] + [(1000 + i, text(i, "#"), "en", "code") for i in range(size)]
+    rows += [(5000, text(7, "#"), "en", "prose"), (5001, text(8, "####"), "en", "code")]
+    # A text that is a source of its own is judged by its language.
+    rows += [(2000 + i, text(i, ""), "fr", "prose") for i in range(100)] + [(5002, text(9, "#"), "fr", "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality.quality_report(docs).where("not kept").collect()} == {5000, 5001, 5002}
+
+
 def test_empty_tables(spark, odd_docs):
     none = odd_docs.limit(0)
     assert quality.quality_report(none).count() == 0
