@@ -5,7 +5,9 @@ the known notices.  A match at word p of a text and word q of a notice votes for
 the diagonal p - q, the word at which the notice would begin.  A notice that
 stands there word for word collects a vote for each of its runs.  Diagonals a
 few words apart come from one copy with words added or left out, so they are
-merged before the span is verified by the share of the notice that it covers.
+merged before the span is verified by the share of the notice that it covers.  As
+notices of one family differ in a word or two, the span must also hold the words that
+name the license and its version.
 
 Runs are matched in the task that reads the text; only votes are shuffled.
 
@@ -31,28 +33,39 @@ PHRASES = [
     ("cc-by-nc", "cc by nc"),
 ]
 
-#: Notices that licenses ask to be put on works, and common short forms of them.
+_GNU = "under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License"
+
+#: Notices that licenses ask to be put on works, and common short forms of them.  The words after a notice tell it from
+#: those of other licenses and versions: each must stand in the text, together with a neighbour of the notice.
 NOTICES = [
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
     ("apache-2", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
-                 "in compliance with the License"),
-    ("gpl-3", "GNU General Public License, version 3"),
-    ("gpl-3", "under the terms of the GNU General Public License as published by the Free Software Foundation, "
-              "either version 3 of the License"),
-    ("gpl-2", "GNU General Public License, version 2"),
-    ("gpl-2", "under the terms of the GNU General Public License as published by the Free Software Foundation; "
-              "either version 2 of the License"),
-    ("lgpl-3", "GNU Lesser General Public License, version 3"),
-    ("agpl-3", "GNU Affero General Public License, version 3"),
+                 "in compliance with the License", "version 2"),
+    ("gpl-3", "GNU General Public License, version 3", "gnu general", "version 3"),
+    ("gpl-3", "GNU General Public License v3", "gnu general", "v3"),
+    ("gpl-3", _GNU.format("General Public License", "3"), "gnu general", "version 3"),
+    ("gpl-2", "GNU General Public License, version 2", "gnu general", "version 2"),
+    ("gpl-2", "GNU General Public License v2", "gnu general", "v2"),
+    ("gpl-2", _GNU.format("General Public License", "2"), "gnu general", "version 2"),
+    ("lgpl-3", "GNU Lesser General Public License, version 3", "lesser", "version 3"),
+    ("lgpl-3", "GNU Lesser General Public License v3", "lesser", "v3"),
+    ("lgpl-3", _GNU.format("Lesser General Public License", "3"), "lesser", "version 3"),
+    ("lgpl-2.1", "GNU Lesser General Public License, version 2.1", "lesser", "2 1"),
+    ("lgpl-2.1", "GNU Lesser General Public License v2.1", "lesser", "v2 1"),
+    ("lgpl-2.1", _GNU.format("Lesser General Public License", "2.1"), "lesser", "2 1"),
+    ("agpl-3", "GNU Affero General Public License, version 3", "affero", "version 3"),
+    ("agpl-3", "GNU Affero General Public License v3", "affero", "v3"),
+    ("agpl-3", _GNU.format("Affero General Public License", "3"), "affero", "version 3"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted, provided that the above copyright notice"),
-    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("cc-by-4", "Creative Commons Attribution 4.0 International License"),
-    ("cc-by-sa-4", "Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("cc-by-nc-4", "Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "v 2"),
+    ("mpl-2", "Mozilla Public License, version 2.0", "version 2"),
+    ("cc-by-4", "Creative Commons Attribution 4.0 International License", "4 0"),
+    ("cc-by-sa-4", "Creative Commons Attribution-ShareAlike 4.0 International License", "sharealike", "4 0"),
+    ("cc-by-nc-4", "Creative Commons Attribution-NonCommercial 4.0 International License", "noncommercial", "4 0"),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 ]
 
@@ -75,12 +88,22 @@ def _runs(words: Column) -> Column:
 
 
 def known_runs(spark, phrases=PHRASES, notices=NOTICES) -> DataFrame:
-    """Each run of three words of every phrase and notice, with its place there."""
-    rows = [(n, label, text, n < len(phrases)) for n, (label, text) in enumerate([*phrases, *notices])]
-    table = spark.createDataFrame(rows, "notice int, label string, text string, phrase boolean")
-    runs = table.withColumn("runs", _runs(_words(F.col("text"))))
-    return runs.select("notice", "label", "phrase", F.size("runs").alias("all_runs"),
-                       F.posexplode("runs").alias("place", "run"))
+    """Each run of three words of every phrase and notice, with its place there.
+
+    The bits of ``telling`` stand for the words that a notice must hold: in a run
+    those that it holds, in ``all_telling`` all of the notice.
+    """
+    rows = [(n, label, text, telling, n < len(phrases))
+            for n, (label, text, *telling) in enumerate([*phrases, *notices])]
+    table = spark.createDataFrame(rows, "notice int, label string, text string, words array<string>, phrase boolean")
+    split = table.withColumn("_w", _words(F.col("text")))
+    runs = split.select("*", F.size(_runs(F.col("_w"))).alias("all_runs"), F.posexplode(_runs(F.col("_w"))).alias("place", "run"))
+    own = F.concat(F.lit(" "), F.array_join(F.slice("_w", F.col("place") + 1, RUN), " "), F.lit(" "))
+    held = F.transform("words", lambda w, i: F.when(F.contains(own, F.concat(F.lit(" "), w, F.lit(" "))),
+                                                    F.pow(F.lit(2), i).cast("int")).otherwise(0))
+    return runs.select("notice", "label", "phrase", "all_runs", "place", "run",
+                       F.aggregate(held, F.lit(0), lambda a, b: a + b).alias("telling"),
+                       (F.pow(F.lit(2), F.size("words")) - 1).cast("int").alias("all_telling"))
 
 
 def scan_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES) -> DataFrame:
@@ -96,21 +119,23 @@ def scan_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES) -> DataFram
     known = known_runs(spark, phrases, notices)
     every = spark.range(1).select(F.lit(-1).alias("notice"), F.lit(None).cast("string").alias("label"),
                                   F.lit(False).alias("phrase"), F.lit(1).alias("all_runs"),
-                                  F.lit(-1).alias("place"), marker.alias("run"))
+                                  F.lit(-1).alias("place"), marker.alias("run"),
+                                  F.lit(0).alias("telling"), F.lit(0).alias("all_telling"))
     texts = docs.select("doc_id", F.xxhash64("text").alias("_text"), _words(F.col("text")).alias("_w"))
     runs = texts.select("doc_id", "_text", F.size("_w").alias("n_words"),
                         F.posexplode(F.concat(_runs(F.col("_w")), F.array(marker))).alias("at", "run"))
     votes = runs.join(F.broadcast(known.unionByName(every)), "run").withColumn(
         "begin", F.when(F.col("notice") >= 0, F.col("at") - F.col("place")).otherwise(0))
     one = ["doc_id", "_text", "n_words"]
-    diagonals = votes.groupBy(*one, "notice", "label", "phrase", "all_runs", "begin").agg(
-        F.count(F.lit(1)).alias("votes"))
+    source = ["notice", "label", "phrase", "all_runs", "all_telling"]
+    diagonals = votes.groupBy(*one, *source, "begin").agg(
+        F.count(F.lit(1)).alias("votes"), F.bit_or("telling").alias("telling"))
 
     per_notice = Window.partitionBy(*one, "notice").orderBy("begin")
     apart = F.coalesce(F.col("begin") - F.lag("begin").over(per_notice) > SHIFT, F.lit(True)).cast("int")
     merged = diagonals.withColumn("_new", apart).withColumn("span", F.sum("_new").over(per_notice))
-    spans = merged.groupBy(*one, "notice", "label", "phrase", "all_runs", "span").agg(
-        F.sum("votes").alias("votes"), F.collect_list(F.struct("begin", "votes")).alias("starts"))
+    spans = merged.groupBy(*one, *source, "span").agg(
+        F.sum("votes").alias("votes"), F.bit_or("telling").alias("telling"), F.collect_list(F.struct("begin", "votes")).alias("starts"))
 
     # Rows with equal id and text vote together: the marker's votes tell how many there are.
     copies = F.max(F.when(F.col("notice") < 0, F.col("votes")))
@@ -120,7 +145,8 @@ def scan_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES) -> DataFram
     share = F.least(F.col("votes") / F.col("copies") / F.col("all_runs"), F.lit(1.0))
     rows = rows.withColumn("share", F.when(F.col("notice") >= 0, share).otherwise(0.0))
     stands = F.size("begins") > 0
-    labelled = F.when(F.col("phrase"), stands).otherwise(F.col("share") >= COVERED)
+    labelled = F.when(F.col("phrase"), stands).otherwise(
+        (F.col("share") >= COVERED) & (F.col("telling") == F.col("all_telling")))
     out = rows.groupBy(*one).agg(
         F.first("copies").alias("copies"),
         F.sum(F.when(stands, F.size("begins")).otherwise(0)).alias("n_base"),

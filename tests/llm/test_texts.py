@@ -156,6 +156,23 @@ def test_license_phrases_and_notices(spark):
     assert labels == {0: "", 1: "", 2: "", 3: "mit", 4: "gpl-3", 5: "agpl-3", 6: "apache-2", 7: "cc-by-nc", 8: "mit", 9: "mit", 10: ""}
 
 
+def test_versions_of_licenses_are_told_apart(spark):
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as "
+              "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    texts = [
+        (header.format("General Public License", "2"), "gpl-2"), (header.format("General Public License", "3"), "gpl-3"),
+        (header.format("General Public License", "1"), ""), (header.format("General Public License", "2 or version 3"), "gpl-2,gpl-3"),
+        (header.format("Lesser General Public License", "2.1"), "lgpl-2.1"), (header.format("Lesser General Public License", "3"), "lgpl-3"),
+        (header.format("Library General Public License", "2"), ""), (header.format("Affero General Public License", "3"), "agpl-3"),
+        ("GNU Lesser General Public License, version 2.1", "lgpl-2.1"), ("GNU General Public License v3.0", "gpl-3"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1", ""),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0", "mpl-2"),
+    ] + [(text, label) for label, text, *_ in licenses.NOTICES]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()}
+    assert [(t, found[i]) for i, (t, _) in enumerate(texts)] == texts
+
+
 def test_tokens_of_sections_add_up(spark, odd_docs):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
