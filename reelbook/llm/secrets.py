@@ -1,7 +1,10 @@
 """Secrets in texts: candidates by pattern, false alarms removed by a random forest, with DataFrame operations only.
 
 A candidate is a run of at least 16 letters, digits and ``+/_-`` with both a letter
-and a digit.  Most of these are no secrets: checksums, ids, file names.  The forest
+and a digit, or any value that is assigned to or follows a word such as "password" or
+"key".  Such a value may be in quotes and then hold spaces; without quotes it ends at
+white space, and punctuation after it is left out.  A run inside a longer value is a
+candidate too.  Most are no secrets: checksums, ids, file names, prose.  The forest
 tells them apart by the candidate's length, how often it changes between kinds of
 characters, how much of it is dictionary words, whether it is part of a path, and
 the words around it.  It learns from findings that people have labelled.
@@ -34,6 +37,16 @@ _RUN = "[A-Za-z0-9+/_-]{16,}+"
 _IN_TEXT = "(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])" + _RUN
 _SPACE = r"[\x20\x09-\x0D]+"
 
+#: Words that announce a secret, also as a part of a name.
+ANNOUNCING = "(?i:password|passwd|passphrase|passcode|pwd|secret|token|credential|key)"
+#: Such a word up to the value, and the value, which is only looked at: it may announce the next one.
+_ANNOUNCED = (
+    f"({ANNOUNCING}" r"""(?:[\w.-]*+["'`)\]]*+\s*+(?:[:=]++>?+|>)\s*+|s?+["'`)\]]*+\s++(?![:=])(?:(?:is|are|was)\s++)?+)["'`]?+)"""
+    r"""(?=((?<=")[^"\r\n]++(?=")|(?<=')[^'\r\n]++(?=')|(?<=`)[^`\r\n]++(?=`)"""
+    r"""|[^\s"'`]\S*?(?=["'`,;:.)\]}>]*+(?:\s|$)|[,;&]["']?\w++["']?[:=]|["'`][,;)\]}]|</)))""")
+#: Stands before a value while its word is looked up; no text uses this code point.
+_MARK = "\uFDD0"
+
 #: Words that names and placeholders are made of and random strings are not.
 DICTIONARY = [
     "access", "account", "admin", "api", "app", "auth", "backup", "base", "bin", "build", "cache", "change", "client",
@@ -44,7 +57,7 @@ DICTIONARY = [
     "system", "table", "temp", "test", "token", "update", "upload", "user", "value", "version", "web", "your",
 ]
 
-NUMBERS = ["length", "changes", "distinct", "digits", "capitals", "hexadecimal", "dictionary", "slashes", "in_path", "assigned"]
+NUMBERS = ["length", "changes", "distinct", "digits", "capitals", "hexadecimal", "marks", "dictionary", "slashes", "in_path", "assigned"]
 
 
 def _share(value: Column, kept: str) -> Column:
@@ -52,24 +65,41 @@ def _share(value: Column, kept: str) -> Column:
     return F.length(F.regexp_replace(value, f"[^{kept}]", "")) / F.length(value)
 
 
+def _words(text: Column) -> Column:
+    """Words between white space; the empty first word of a text that begins with white space does not count."""
+    words = F.split(text, _SPACE)
+    return F.when(F.get(words, F.lit(0)) == "", F.slice(words, 2, F.size(words))).otherwise(words)
+
+
+def _is_mixed(run: Column) -> Column:
+    return run.rlike("[0-9]") & run.rlike("[A-Za-z]")
+
+
 def find_candidates(texts: DataFrame, *carried: str) -> DataFrame:
     """One row per candidate in ``text``: the ``carried`` columns, its ``word`` (place, from 0) and the features."""
-    holding = texts.where(F.col("text").rlike(_IN_TEXT)).select(*carried, F.split("text", _SPACE).alias("_w"))
-    # A text that begins with white space gives an empty first word, which does not count.
-    holding = holding.withColumn("_w", F.when(F.get("_w", F.lit(0)) == "", F.slice("_w", 2, F.size("_w"))).otherwise(F.col("_w")))
+    text = F.col("text")
+    marked = F.regexp_replace(F.translate(text, _MARK, "?"), _ANNOUNCED, f"$1{_MARK}")
+    holding = texts.where(text.rlike(_IN_TEXT) | text.rlike(ANNOUNCING)).select(
+        *carried, _words(text).alias("_w"), _words(marked).alias("_marked"),
+        *[F.regexp_extract_all(text, F.lit(_ANNOUNCED), F.lit(k)).alias(name) for k, name in ((1, "_lead"), (2, "_value"))])
     at = F.filter(F.sequence(F.lit(0), F.size("_w") - 1), lambda i: F.get("_w", i).rlike(_IN_TEXT))
-    places = holding.withColumn("word", F.explode(at))
+    runs = F.flatten(F.transform(at, lambda i: F.transform(
+        F.filter(F.regexp_extract_all(F.get("_w", i), F.lit(f"({_RUN})"), F.lit(1)), _is_mixed),
+        lambda v: F.struct(i.alias("word"), F.lit(None).cast("string").alias("_lead"), v.alias("_value")))))
+    places = F.flatten(F.transform("_marked", lambda w, i: F.array_repeat(i, F.length(w) - F.length(F.translate(w, _MARK, "")))))
+    announced = F.transform(F.arrays_zip(places.alias("word"), "_lead", "_value"), lambda x: F.struct(
+        x["word"].alias("word"), x["_lead"].alias("_lead"), x["_value"].alias("_value")))
+    # A value that is a run as a whole is among the runs already.
+    announced = F.filter(announced, lambda x: ~(x["_value"].rlike(f"^{_RUN}$") & _is_mixed(x["_value"])))
+    found = holding.select(*carried, "_w", F.explode(F.concat(runs, announced)).alias("_found")).select(*carried, "_w", "_found.*")
     near = F.filter(F.array(*[F.regexp_replace(F.lower(F.get("_w", F.col("word") + k)), "[^a-z]", "")
                               for k in range(-NEIGHBOURS, NEIGHBOURS + 1) if k]), lambda w: F.coalesce(w != "", F.lit(False)))
-    whole = F.get("_w", F.col("word"))
-    rows = places.select(*carried, "word", whole.alias("_whole"), near.alias("_near"),
-                         F.explode(F.regexp_extract_all(whole, F.lit(f"({_RUN})"), F.lit(1))).alias("_value"))
-    rows = rows.where(F.col("_value").rlike("[0-9]") & F.col("_value").rlike("[A-Za-z]"))
-    value, before = F.col("_value"), F.expr("substring_index(_whole, _value, 1)")
-    # What stands before the candidate in the same word, such as "password=", is a neighbour too.
+    rows = found.select(*carried, "word", "_lead", "_value", F.get("_w", F.col("word")).alias("_whole"), near.alias("_near"))
+    value, before = F.col("_value"), F.coalesce(F.col("_lead"), F.expr("substring_index(_whole, _value, 1)"))
+    # What leads to the candidate, such as "password=", is a neighbour too.
     own = F.filter(F.split(F.lower(before), "[^A-Za-z]+"), lambda w: w != "")
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(F.regexp_replace(
-        value, "[0-9]+", "0"), "[A-Z]+", "1"), "[a-z]+", "2"), "[+/_-]+", "3")
+        value, "[0-9]+", "0"), "[A-Z]+", "1"), "[a-z]+", "2"), "[^0-2]+", "3")
     rest = F.regexp_replace(F.lower(value), "|".join(sorted(DICTIONARY, key=len, reverse=True)), "")
     return rows.select(
         *carried, F.col("word").cast("long").alias("word"), F.sha2(value, 256).alias("secret_sha256"),
@@ -77,10 +107,11 @@ def find_candidates(texts: DataFrame, *carried: str) -> DataFrame:
         (F.length(kinds) / F.length(value)).alias("changes"),
         (F.size(F.array_distinct(F.split(value, ""))) / F.length(value)).alias("distinct"),
         _share(value, "0-9").alias("digits"), _share(value, "A-Z").alias("capitals"),
-        _share(value, "0-9a-f").alias("hexadecimal"), (1 - F.length(rest) / F.length(value)).alias("dictionary"),
+        _share(value, "0-9a-f").alias("hexadecimal"), (1 - _share(value, "0-9A-Za-z")).alias("marks"),
+        (1 - F.length(rest) / F.length(value)).alias("dictionary"),
         _share(value, "/").alias("slashes"),
         F.col("_whole").rlike(r"://|(^|[^A-Za-z0-9])[.~]?/|\.[a-z]{2,4}$").cast("double").alias("in_path"),
-        (before.rlike("[=:][\"']?$") | F.col("_whole").rlike("^[\"']")).cast("double").alias("assigned"),
+        (before.rlike("[=:]>?\\s*[\"']?$") | F.col("_whole").rlike("^[\"']")).cast("double").alias("assigned"),
         F.concat("_near", own).alias("neighbours"))
 
 

@@ -100,3 +100,21 @@ def test_secrets_on_held_out_findings(spark):
     assert found.where("is_secret = truth").count() >= 190
     odd = spark.createDataFrame([(1, None), (2, ""), (3, " x"), (4, "no digits in averyveryverylongword")], "doc_id long, text string")
     assert secrets.find_secrets(odd, model).count() == 0
+
+
+def test_announced_values_are_candidates(spark):
+    """All passwords here are made up for the test."""
+    run = "0123456789abcdef0123"
+    texts = [
+        ("password=hunter2x", [(0, "hunter2x")]), (" my password: p@ss!word, ok", [(2, "p@ss!word")]),
+        ("the Password is swordfish.", [(3, "swordfish")]), ('{"db_password":"a b!c","token":"x"}', [(0, "a b!c"), (1, "x")]),
+        ("user=me&pwd=q&token=r7&z=1", [(0, "q"), (0, "r7")]), ("password:\ntoken: abc", [(1, "token"), (2, "abc")]),
+        (f'key = "{run}" {run}', [(2, run), (3, run)]), (f"secret a!{run}", [(1, f"a!{run}"), (1, run)]), ("nothing here", []),
+        ('password = "" now', []), ("<password>x1</password>", [(0, "x1")]),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")
+    found = {i: [] for i in range(len(texts))}
+    for r in secrets.find_candidates(docs, "doc_id").collect():
+        found[r.doc_id].append((r.word, r.secret_sha256))
+    for i, (text, values) in enumerate(texts):
+        assert sorted(found[i]) == sorted((w, hashlib.sha256(v.encode()).hexdigest()) for w, v in values), text
