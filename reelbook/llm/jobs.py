@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbook.llm import decontaminate, jaccard_join, licenses, mixing, quality, sharding, substrings, token_counts, warc
+from reelbook.llm import (
+    decontaminate,
+    jaccard_join,
+    licenses,
+    mixing,
+    quality,
+    resampling,
+    sharding,
+    substrings,
+    token_counts,
+    toxicity,
+    warc,
+)
 from reelbook.session import work_path
 
 SHARDS = 256
@@ -74,3 +86,18 @@ def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License phrases and notices of every document."""
     return licenses.scan_licenses(_table(spark, tables_dir, "documents"))
+
+
+def run_toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document.  A third of the labels, chosen by a checksum of the id, is held out for testing."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = toxicity.learn_examples(docs, _table(spark, tables_dir, "labels").where(~held_out))
+    return toxicity.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence")
+
+
+def run_target_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark; all others without a rank."""
+    drawn = resampling.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", F.col("rank").cast("long").alias("rank"))
