@@ -18,8 +18,8 @@ or corpus counts as one that has no runs.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -80,6 +80,28 @@ def xxhash64(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray
     return out
 
 
+#: What each value of a byte adds to a CRC-32.
+_CRC = np.arange(256, dtype=np.uint32)
+for _ in range(8):
+    _CRC = (_CRC >> np.uint32(1)) ^ (_CRC & np.uint32(1)) * np.uint32(0xEDB88320)
+
+
+def crc32(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The CRC-32 of many byte ranges; those of 64 bytes and more are taken one by one."""
+    out = np.full(len(start), 0xFFFFFFFF, np.uint32)
+    short = np.flatnonzero(end - start < 64)
+    # The longest first, so that those with a byte left are always at the front.
+    short = short[np.argsort(start[short] - end[short], kind="stable")]
+    at, size, sums = start[short], (end - start)[short], out[short]
+    for k in range(int(size[0]) if len(size) else 0):
+        n = np.searchsorted(-size, -k)
+        sums[:n] = _CRC[(sums[:n] ^ data[at[:n] + k]) & np.uint32(255)] ^ (sums[:n] >> np.uint32(8))
+    out[short] = ~sums
+    for i in np.flatnonzero(end - start >= 64):
+        out[i] = zlib.crc32(data[start[i]:end[i]].data)
+    return out
+
+
 def _equal_bytes(data: np.ndarray, a: np.ndarray, b: np.ndarray, size: np.ndarray) -> np.ndarray:
     """Whether the ranges of ``size`` bytes at ``a`` and at ``b`` are equal."""
     eights = np.ndarray((len(data) + 1,), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
@@ -138,8 +160,8 @@ def _slots_and_buckets(texts: pa.Array, longest: int, buckets: int):
     data, start, end, owner = word_runs(words, longest)
     slots, table = intern_runs(data, start, end)
     used = np.flatnonzero(table >= 0)
-    held, bucket = data.tobytes(), np.zeros(len(table), np.int64)
-    bucket[used] = [crc32(held[a:b]) % buckets for a, b in zip(start[table[used]].tolist(), end[table[used]].tolist())]
+    bucket = np.zeros(len(table), np.int64)
+    bucket[used] = crc32(data, start[table[used]], end[table[used]]) % buckets
     return slots, owner, bucket, np.bincount(slots, minlength=len(table)), words.counts
 
 

@@ -25,12 +25,13 @@ def _prose(rng, words, size):
     return " ".join(rng.choice(words) for _ in range(size))
 
 
-def test_xxhash64_of_many_ranges():
+def test_checksums_of_many_ranges():
     data = np.frombuffer(random.Random(1).randbytes(3000), np.uint8)
     start = np.arange(2900)
-    end = start + start % 45
+    end = start + start % 90
     expected = [xxhash.xxh64_intdigest(data[a:b].tobytes()) for a, b in zip(start, end)]
     assert resampling.xxhash64(data, start, end).tolist() == expected
+    assert resampling.crc32(data, start, end).tolist() == [crc32(data[a:b].tobytes()) for a, b in zip(start, end)]
 
 
 def test_equal_runs_share_a_slot():
