@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelbook.llm.words import free_memory, slices
+from reelbook.llm.words import SLICE_BYTES, free_memory, slices
 from reelbook.session import work_path
 
 
@@ -49,11 +49,11 @@ def unpack_row(packed: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
 
 
 def add_columns(df: DataFrame, new: str, compute: Callable[[pa.RecordBatch], dict],
-                text: str = "text", drop: tuple[str, ...] = ()) -> DataFrame:
+                text: str = "text", drop: tuple[str, ...] = (), most: int = SLICE_BYTES) -> DataFrame:
     """``df`` with columns computed from runs of whole rows.
 
     ``new`` is the DDL of the new columns and ``compute`` gives their values
-    for a batch with about 2 MB of ``text``.  A new column replaces an input
+    for a batch with about ``most`` bytes of ``text``.  A new column replaces an input
     column of the same name; columns in ``drop`` are left out of the result.
     """
     added = StructType.fromDDL(new)
@@ -64,7 +64,7 @@ def add_columns(df: DataFrame, new: str, compute: Callable[[pa.RecordBatch], dic
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, most):
                 values = compute(part)
                 columns = [part[f.name] for f in carried] + [
                     pa.array(values[f.name], type=f.type) for f in arrow]

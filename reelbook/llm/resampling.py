@@ -38,6 +38,8 @@ MIN_WORDS = 20
 #: Documents drawn, in hundredths.
 PERCENT = 25
 SEED = 7
+#: Bytes of text that one table serves; small tables stay in the processor's cache.
+TABLE_BYTES = 256 << 10
 
 # The multipliers of xxhash64.
 _P1, _P2, _P3, _P4, _P5 = (np.uint64(p) for p in (
@@ -91,7 +93,7 @@ def crc32(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     out = np.full(len(start), 0xFFFFFFFF, np.uint32)
     short = np.flatnonzero(end - start < 64)
     # The longest first, so that those with a byte left are always at the front.
-    short = short[np.argsort(start[short] - end[short], kind="stable")]
+    short = short[np.argsort((64 - end[short] + start[short]).astype(np.uint8), kind="stable")]
     at, size, sums = start[short], (end - start)[short], out[short]
     for k in range(int(size[0]) if len(size) else 0):
         n = np.searchsorted(-size, -k)
@@ -137,32 +139,29 @@ def intern_runs(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[n
 
 def word_runs(words: Words, longest: int = LONGEST) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """All runs of up to ``longest`` words: their bytes with one space between words, start, end and text."""
-    size = words.end - words.start
-    before = np.cumsum(size) - size
-    word = np.repeat(np.arange(len(size)), size)
-    data = np.full(int(size.sum()) + len(size), 0x20, np.uint8)
-    byte = np.arange(len(word))
-    data[byte + word] = words.data[byte + np.repeat(words.start - before, size)]
-    begin, owner = before + np.arange(len(size)), words.text_of
-    starts, ends, owners = [], [], []
-    for n in range(1, longest + 1):
-        first = np.arange(max(0, len(size) - n + 1))
-        first = first[owner[first] == owner[first + n - 1]]
+    data, kept, owner = words.data.copy(), ALPHANUMERIC[words.data], words.text_of
+    # The first byte after a word becomes the space, unless the text ends there.
+    spaces = words.end[words.end < words.at[1:][owner]]
+    data[spaces], kept[spaces] = 0x20, True
+    place = np.cumsum(kept)
+    begin, stop = place[words.start] - 1, place[words.end - 1]
+    starts, ends, owners = [begin], [stop], [owner]
+    for n in range(2, longest + 1):
+        first = np.flatnonzero(owner[n - 1:] == owner[:1 - n])
         starts.append(begin[first])
-        ends.append(begin[first + n - 1] + size[first + n - 1])
+        ends.append(stop[first + n - 1])
         owners.append(owner[first])
-    return data, np.concatenate(starts), np.concatenate(ends), np.concatenate(owners)
+    return data[kept], np.concatenate(starts), np.concatenate(ends), np.concatenate(owners)
 
 
-def _slots_and_buckets(texts: pa.Array, longest: int, buckets: int):
-    """Per run its slot and text; per slot its bucket and number of runs; and the number of words per text."""
-    words = find_words(texts, ALPHANUMERIC, lower=True)
+def _run_buckets(words: Words, longest: int, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each run its slot and text, and for each slot its bucket."""
     data, start, end, owner = word_runs(words, longest)
     slots, table = intern_runs(data, start, end)
     used = np.flatnonzero(table >= 0)
     bucket = np.zeros(len(table), np.int64)
     bucket[used] = crc32(data, start[table[used]], end[table[used]]) % buckets
-    return slots, owner, bucket, np.bincount(slots, minlength=len(table)), words.counts
+    return slots, owner, bucket
 
 
 def bucket_counts(docs: DataFrame, longest: int = LONGEST, buckets: int = BUCKETS) -> np.ndarray:
@@ -171,14 +170,15 @@ def bucket_counts(docs: DataFrame, longest: int = LONGEST, buckets: int = BUCKET
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(buckets, np.int64)
         for batch in batches:
-            for part in slices(batch):
-                _, _, bucket, times, _ = _slots_and_buckets(part["text"], longest, buckets)
-                np.add.at(total, bucket[times > 0], times[times > 0])
+            for part in slices(batch, most=TABLE_BYTES):
+                slots, _, bucket = _run_buckets(find_words(part["text"], ALPHANUMERIC, lower=True), longest, buckets)
+                total += np.bincount(bucket, np.bincount(slots, minlength=len(bucket)), buckets).astype(np.int64)
         free_memory()
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"bucket": used, "n": total[used]})
 
-    found = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    partial = keep(docs.select("text").mapInArrow(count, "bucket long, n long"), "bucket-counts")
+    found = partial.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(buckets, np.int64)
     out[found["bucket"].to_numpy()] = found["n"].to_numpy()
     return out
@@ -195,13 +195,14 @@ def bucket_gains(corpus: np.ndarray, target: np.ndarray) -> np.ndarray:
 def weigh(docs: DataFrame, gains: np.ndarray, longest: int = LONGEST) -> DataFrame:
     """``docs`` without ``text``, with ``n_words``, ``n_features`` and ``weight``."""
     def compute(part: pa.RecordBatch) -> dict:
-        slots, owner, bucket, _, n_words = _slots_and_buckets(part["text"], longest, len(gains))
+        words = find_words(part["text"], ALPHANUMERIC, lower=True)
+        slots, owner, bucket = _run_buckets(words, longest, len(gains))
         features = np.bincount(owner, minlength=part.num_rows)
-        total = np.zeros(part.num_rows, np.int64)
-        np.add.at(total, owner, gains[bucket][slots])
-        return {"n_words": n_words, "n_features": features, "weight": total // np.maximum(features, 1)}
+        # Sums of whole numbers below 2^53 are exact.
+        total = np.bincount(owner, gains[bucket[slots]], part.num_rows).astype(np.int64)
+        return {"n_words": words.counts, "n_features": features, "weight": total // np.maximum(features, 1)}
 
-    return add_columns(docs, "n_words long, n_features long, weight long", compute, drop=("text",))
+    return add_columns(docs, "n_words long, n_features long, weight long", compute, drop=("text",), most=TABLE_BYTES)
 
 
 def draw(weighted: DataFrame, percent: int = PERCENT, seed: int = SEED, least: int = MIN_WORDS) -> DataFrame:
