@@ -144,9 +144,11 @@ def outer_match(legacy: DataFrame, current: DataFrame,
 
     The null-key filter is applied to both inputs, since it cannot be
     pushed through a full join.  ``side`` tells which sides are present.
+    A date that does not parse fails the job on every row, also on those
+    that have no key or are dropped later.
     """
-    lhs = legacy.where(F.col("match_key").isNotNull())
-    rhs = current.where(F.col("match_key").isNotNull())
+    lhs = legacy.where(has_key(legacy_added_year()))
+    rhs = current.where(has_key(F.col("current_added_year")))
     joined = lhs.join(rhs, [*by, "match_key"], "full")
     side = (F.when(F.col("legacy_row_no").isNotNull() & F.col("current_row_no").isNotNull(),
                    F.lit(SIDE_BOTH))
@@ -155,6 +157,11 @@ def outer_match(legacy: DataFrame, current: DataFrame,
     return joined.withColumn("side", side)
 
 
+def has_key(strict_year: Column) -> Column:
+    """Whether a row has a key.  It is one condition with the date's check, so that no row is dropped before its date is read."""
+    return F.when(strict_year < 0, F.lit(False)).otherwise(F.col("match_key").isNotNull())
+
+
 def legacy_added_year(date_col: str = "date_added_kp") -> Column:
     return strict_dotted_date_year(date_col)
 

@@ -111,17 +111,17 @@ def write_user_table(df: DataFrame, path: str, buckets: int = 16) -> None:
      .partitionBy(USER_BUCKET).parquet(path))
 
 
-def read_user_table(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def keep_user_table(df: DataFrame, path: str, buckets: int = 16) -> DataFrame:
+    """Write rows as :func:`write_user_table` does and return the table; without rows it is empty."""
+    write_user_table(df, path, buckets)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def build_ledger(spark: SparkSession, tables_dir: str, out_path: str | None = None,
                  buckets: int = 16) -> DataFrame:
     """Build every user's ledger, write it as a user-bucketed table and return it."""
     ledger = ledger_from_tables(Tables(spark, tables_dir))
-    path = out_path or work_path(spark, "ledger")
-    write_user_table(ledger, path, buckets)
-    return read_user_table(spark, path, LEDGER_COLUMNS)
+    return keep_user_table(ledger, out_path or work_path(spark, "ledger"), buckets)
 
 
 def ledger_from_export_files(spark: SparkSession, folder: str, export_files: DataFrame,
@@ -141,9 +141,7 @@ def ledger_from_export_files(spark: SparkSession, folder: str, export_files: Dat
     seen = normalize_ratings(rows("votes", VOTES_HEADER, "UTF-16"))
     unseen = reconcile_watchlists(rows("lists", LISTS_HEADER, "UTF-16"),
                                   rows("legacy", LEGACY_HEADER, "UTF-8"), export_files)
-    path = out_path or work_path(spark, "ledger-from-files")
-    write_user_table(stack_ledger(seen, unseen), path, buckets)
-    return read_user_table(spark, path, LEDGER_COLUMNS)
+    return keep_user_table(stack_ledger(seen, unseen), out_path or work_path(spark, "ledger-from-files"), buckets)
 
 
 def single_account_ledger(vote_rows: DataFrame, list_rows: DataFrame, legacy_rows: DataFrame,

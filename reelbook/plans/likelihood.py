@@ -99,12 +99,13 @@ def score(model, examples: DataFrame) -> DataFrame:
 
 
 def watch_likelihood(ledger: DataFrame) -> DataFrame:
-    """Every film still pending on a watchlist, with its chance of a rating next year."""
-    last_year = ledger.select(F.max("added_year")).scalar()
+    """Every film still pending on a watchlist, with its chance of a rating next year; no films give no rows."""
+    # An empty ledger has no year and no films; any year will do.
+    last_year = F.coalesce(ledger.select(F.max("added_year")).scalar(), F.lit(0))
     examples = pending_examples(ledger, last_year)
-    model = fit_model(examples.where(F.col("label").isNotNull()))
     pending = examples.where(F.col("label").isNull())
-    out = score(model, pending)
+    learned = examples.where(F.col("label").isNotNull())
+    out = pending.withColumn("score", F.lit(0.0)) if learned.isEmpty() else score(fit_model(learned), pending)
     return out.select(*FILM, "listed_year", F.col("year").cast("int").alias("score_year"),
                       F.col("score").alias("likelihood"))
 

@@ -34,14 +34,12 @@ def _known_files(export_files: DataFrame, kind: str) -> DataFrame:
             .select("export_id", F.lit(True).alias("_known")))
 
 
-def _write_outcomes(df: DataFrame, path: str) -> None:
+def _write_outcomes(df: DataFrame, path: str) -> DataFrame:
+    """Write both outcomes and return the table, which is empty if there were no rows."""
     # Both outcomes are replaced, so rows set aside by an earlier run do not stay when this one has none.
     (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("outcome").parquet(path))
-
-
-def _read_outcome(spark: SparkSession, path: str, outcome: str, columns) -> DataFrame:
-    return spark.read.parquet(path).where(F.col("outcome") == outcome).select(*columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 VOTE_COLUMNS = ["export_id", "user_id", "row_no", "rated_at", "title", "year_text", "score"]
@@ -233,15 +231,15 @@ def year_range_midpoints(vote_rows, list_rows, legacy_rows) -> DataFrame:
 def run_load_vote_exports(spark, tables_dir, out_path: str | None = None):
     t = Tables(spark, tables_dir)
     path = out_path or work_path(spark, "vote_exports")
-    _write_outcomes(check_vote_rows(t.vote_rows(), t.export_files()), path)
-    return _read_outcome(spark, path, TYPED, VOTE_COLUMNS)
+    rows = _write_outcomes(check_vote_rows(t.vote_rows(), t.export_files()), path)
+    return rows.where(F.col("outcome") == TYPED).select(*VOTE_COLUMNS)
 
 
 def run_load_list_exports(spark, tables_dir, out_path: str | None = None):
     t = Tables(spark, tables_dir)
     path = out_path or work_path(spark, "list_exports")
-    _write_outcomes(check_list_rows(t.list_rows(), t.export_files()), path)
-    return _read_outcome(spark, path, TYPED, LIST_COLUMNS)
+    rows = _write_outcomes(check_list_rows(t.list_rows(), t.export_files()), path)
+    return rows.where(F.col("outcome") == TYPED).select(*LIST_COLUMNS)
 
 
 def run_load_legacy_rows(spark, tables_dir):

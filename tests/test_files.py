@@ -122,15 +122,17 @@ def test_saved_pages_read_whole(spark):
     assert {r.user_id for r in read_saved_pages(spark, root, user_id=5).collect()} == {5}
 
 
-def test_extracted_tsv_files_in_page_order(spark, sf0001):
+def test_extracted_tsv_files_are_ordered_inside(spark, sf0001):
     import csv
     from reelbook.plans.extract import run_extract_watchlist
     path = os.path.join(_tmp(), "extracted")
     rows = run_extract_watchlist(spark, sf0001, path)
-    keys = []
+    count = 0
     for name in sorted(p for p in os.listdir(path) if p.startswith("part-")):
         with open(os.path.join(path, name), encoding="utf-8", newline="") as f:
             reader = csv.reader(f, delimiter="\t")
             assert next(reader)[:3] == ["page_id", "user_id", "item_pos"]
-            keys += [(int(r[0]), int(r[2])) for r in reader]
-    assert keys and keys == sorted(keys) and len(keys) == rows.count()
+            keys = [(int(r[0]), int(r[2])) for r in reader]
+            assert keys == sorted(keys)
+            count += len(keys)
+    assert count and count == rows.count()

@@ -10,11 +10,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from reelbook.functions import digits_to_int, dotted_date_year, site_time_year, year_range_midpoint
+from reelbook.functions import WATCHLIST_TITLE, digits_to_int, dotted_date_year, site_time_year, year_range_midpoint
 from reelbook.plans import loaders
-from reelbook.plans.ledger import normalize_ratings, write_user_table
+from reelbook.plans.ledger import normalize_ratings, reconcile_watchlists, write_user_table
 from reelbook.sources.saved_pages import read_saved_pages
 from reelbook.sources.site_exports import VOTES_HEADER, read_site_exports
+from tests.fixtures import LEGACY_SCHEMA, LISTS_SCHEMA, golden
 
 
 def _tmp():
@@ -32,6 +33,17 @@ def test_bad_date_fails_on_series_rows_and_unused_columns(spark):
     assert [tuple(r) for r in normalize_ratings(good).collect()] == [(1, None, "T", 2010, 1)]
 
 
+@pytest.mark.parametrize("side, row", [
+    ("legacy", ("Сага", "not a date", "2010-2015")), ("legacy", ("Фильм", "31.02.2018", "2010")), ("legacy", (None, "not a date", None)),
+    ("current", (None, "not a date", "0")), ("current", ("Сага", "not a date", "2010-2015")), ("current", ("Фильм", "", "2010"))])
+def test_bad_date_of_a_dropped_watchlist_row_fails(spark, side, row):
+    title, date, year = row
+    lists = spark.createDataFrame([(2, 7, 0, WATCHLIST_TITLE, date, title, year)] if side == "current" else [], LISTS_SCHEMA)
+    legacy = spark.createDataFrame([(3, 7, 0, title, date, year, None, "1")] if side == "legacy" else [], LEGACY_SCHEMA)
+    with pytest.raises(PySparkException, match="unparseable"):
+        reconcile_watchlists(lists, legacy, golden(spark)[0]).collect()
+
+
 def test_trailing_line_break_is_no_number_and_no_date(spark):
     row = spark.createDataFrame([("2005\n", "2020-01-02 03:04:05\n", "5.2.2018\n", "2010-2015\n")],
                                 "y string, t string, d string, r string")
