@@ -16,6 +16,7 @@ from reelbook.functions.text import (
     digits_to_int,
     is_ascii_digits,
     match_key,
+    normalize_title,
     normalize_title_key,
     year_range_midpoint,
 )
@@ -30,6 +31,7 @@ __all__ = [
     "dotted_date_year",
     "is_ascii_digits",
     "match_key",
+    "normalize_title",
     "normalize_title_key",
     "site_time",
     "site_time_year",

@@ -83,12 +83,16 @@ def _nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else None)
 
 
-def normalize_title_key(year_text, title_part) -> Column:
-    """Loose form of a ``year-title`` key for spotting near misses.
+def normalize_title(title) -> Column:
+    """Loose form of a title for spotting near misses.
 
-    The title part is put in Unicode NFC, no-break spaces become spaces,
-    white space is trimmed at both ends and letters are lower-cased.
+    It is put in Unicode NFC, no-break spaces become spaces, white space is
+    trimmed at both ends and letters are lower-cased.
     """
-    t = F.regexp_replace(_nfc(_col(title_part)), "\u00a0", " ")
-    t = F.lower(F.regexp_replace(t, r"(?U)^\s+|\s+$", ""))
-    return match_key(year_text, t)
+    t = F.regexp_replace(_nfc(_col(title)), "\u00a0", " ")
+    return F.lower(F.regexp_replace(t, r"(?U)^\s+|\s+$", ""))
+
+
+def normalize_title_key(year_text, title_part) -> Column:
+    """Loose form of a ``year-title`` key: the title part is normalized."""
+    return match_key(year_text, normalize_title(title_part))

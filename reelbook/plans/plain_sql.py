@@ -600,3 +600,78 @@ legacy_fates AS (
   ORDER BY k.export_id, k.row_no, fate = 'kept' DESC
 )
 FROM vote_fates UNION ALL FROM list_fates UNION ALL FROM legacy_fates"""
+
+# Each film's runs of consecutive snapshots: a snapshot that holds it and has no such neighbour begins or ends one.
+WATCHLIST_STAYS = f"""WITH snaps AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY taken_at, snapshot_id) AS n FROM list_snapshots
+),
+held AS (
+  SELECT s.user_id, s.snapshot_id, s.taken_at, s.n, f.film_id, f.title, f.year_text
+  FROM snaps s JOIN (SELECT DISTINCT * FROM snapshot_films) f ON f.snapshot_id = s.snapshot_id
+),
+begins AS (SELECT * FROM held h WHERE NOT EXISTS (
+  SELECT 1 FROM held o WHERE o.user_id = h.user_id AND o.film_id = h.film_id AND o.n = h.n - 1)),
+stays AS (
+  SELECT b.user_id, b.film_id, b.snapshot_id AS first_snapshot_id, b.taken_at AS first_at, b.n AS n1,
+         (SELECT min(h.n) FROM held h WHERE h.user_id = b.user_id AND h.film_id = b.film_id AND h.n >= b.n
+          AND NOT EXISTS (SELECT 1 FROM held o WHERE o.user_id = h.user_id AND o.film_id = h.film_id AND o.n = h.n + 1)) AS n2
+  FROM begins b
+),
+timed AS (
+  SELECT s.*, l.taken_at AS last_at, x.taken_at AS left_at
+  FROM stays s JOIN snaps l ON l.user_id = s.user_id AND l.n = s.n2
+  LEFT JOIN snaps x ON x.user_id = s.user_id AND x.n = s.n2 + 1
+),
+ratings AS ({LOAD_VOTE_EXPORTS})
+SELECT user_id, film_id, first_snapshot_id, first_at, last_at, (n2 - n1 + 1)::BIGINT AS snapshots, left_at,
+       CASE WHEN left_at IS NULL THEN 'listed'
+            WHEN EXISTS (SELECT 1 FROM ratings r JOIN held h ON h.title = r.title AND h.year_text = r.year_text
+                         WHERE r.user_id = t.user_id AND h.user_id = t.user_id AND h.film_id = t.film_id
+                           AND h.n BETWEEN t.n1 AND t.n2 AND r.rated_at BETWEEN t.last_at AND t.left_at) THEN 'rated'
+            ELSE 'dropped' END AS outcome
+FROM timed t"""
+
+ENTRY_SESSIONS = f"""WITH entries AS (
+  SELECT DISTINCT user_id, 'rated' AS kind, rated_at AS moment, title, year_text FROM ({LOAD_VOTE_EXPORTS})
+  UNION ALL
+  SELECT DISTINCT user_id, 'listed' AS kind, listed_at AS moment, title, year_text FROM ({LOAD_LIST_EXPORTS}) WHERE is_watchlist
+),
+marked AS (
+  SELECT *, moment - lag(moment) OVER (PARTITION BY user_id, kind ORDER BY moment) <= INTERVAL 60 MINUTE AS goes_on FROM entries
+),
+numbered AS (
+  SELECT *, sum(CASE WHEN goes_on THEN 0 ELSE 1 END) OVER (
+    PARTITION BY user_id, kind ORDER BY moment ROWS UNBOUNDED PRECEDING) AS session FROM marked
+)
+SELECT user_id, kind, min(moment) AS started_at, max(moment) AS ended_at, count(*)::BIGINT AS entries
+FROM numbered GROUP BY user_id, kind, session"""
+
+
+def _loose_title(c: str) -> str:
+    return f"lower(regexp_replace(replace(nfc_normalize({c}), chr(160), ' '), '^\\s+|\\s+$', '', 'g'))"
+
+
+RESOLVE_FILM_IDS = f"""WITH lines AS (
+  SELECT DISTINCT 'votes' AS source, export_id, row_no, user_id, title, year_text FROM vote_rows
+  UNION ALL
+  SELECT DISTINCT 'lists', export_id, row_no, user_id, title, year_text FROM list_rows
+  UNION ALL
+  SELECT DISTINCT 'legacy', export_id, row_no, user_id, movie, year_text FROM legacy_rows
+),
+films AS (SELECT DISTINCT film_id, {_loose_title('title')} AS t, left(year_text, 4) AS y FROM snapshot_films)
+SELECT source, export_id, row_no, user_id, CASE WHEN count(film_id) = 1 THEN min(film_id) END AS film_id,
+       count(film_id)::BIGINT AS candidates
+FROM lines l LEFT JOIN films f ON f.t = {_loose_title('l.title')} AND f.y = left(l.year_text, 4)
+GROUP BY source, export_id, row_no, user_id"""
+
+FILMS_LISTED_TOGETHER = f"""WITH {MATCH_CTES},
+listed AS (SELECT DISTINCT user_id, title, release_year FROM unseen WHERE title IS NOT NULL),
+n AS (SELECT count(DISTINCT user_id) AS n FROM listed),
+films AS (SELECT title, release_year, count(*) AS users FROM listed GROUP BY ALL)
+SELECT a.title AS title_a, a.release_year AS release_year_a, b.title AS title_b, b.release_year AS release_year_b,
+       count(*)::BIGINT AS users, count(*)::DOUBLE * any_value(n.n) / (any_value(fa.users) * any_value(fb.users)) AS lift
+FROM listed a JOIN listed b ON a.user_id = b.user_id AND (a.title, a.release_year) < (b.title, b.release_year)
+JOIN films fa ON fa.title = a.title AND fa.release_year = a.release_year
+JOIN films fb ON fb.title = b.title AND fb.release_year = b.release_year, n
+GROUP BY a.title, a.release_year, b.title, b.release_year
+HAVING count(*) >= 2 AND 100 * count(*) >= 5 * any_value(n.n)"""
