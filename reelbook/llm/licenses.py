@@ -5,7 +5,7 @@ the known notices.  A match at word p of a text and word q of a notice votes for
 the diagonal p - q, the word at which the notice would begin.  A notice that
 stands there word for word collects a vote for each of its runs.  Diagonals a
 few words apart come from one copy with words added or left out, so they are
-merged before the span is verified by the share of the notice that it covers.  As
+merged before the span is verified by the share of the notice's different runs that it holds.  As
 notices of one family differ in a word or two, the span must also hold the words that
 name the license and its version.
 
@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RUN = 3
-#: Diagonals up to this many words apart can belong to one copy of a notice.
-SHIFT = 4
-#: Share of a notice's runs that a span must hold.
+#: Most words that a copy of a notice may have gained or lost: its diagonals lie within as many words.
+SHIFT = 8
+#: Share of a notice's different runs that a span must hold.
 COVERED = 0.8
 
 #: Phrases that name a license; each place where one stands word for word is counted.
@@ -128,30 +128,26 @@ def scan_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES) -> DataFram
         "begin", F.when(F.col("notice") >= 0, F.col("at") - F.col("place")).otherwise(0))
     one = ["doc_id", "_text", "n_words"]
     source = ["notice", "label", "phrase", "all_runs", "all_telling"]
-    diagonals = votes.groupBy(*one, *source, "begin").agg(
-        F.count(F.lit(1)).alias("votes"), F.bit_or("telling").alias("telling"))
+    rows = votes.groupBy(*one, *source, "begin").agg(
+        F.count(F.lit(1)).alias("votes"), F.bit_or("telling").alias("telling"), F.collect_set("place").alias("places"))
 
-    per_notice = Window.partitionBy(*one, "notice").orderBy("begin")
-    apart = F.coalesce(F.col("begin") - F.lag("begin").over(per_notice) > SHIFT, F.lit(True)).cast("int")
-    merged = diagonals.withColumn("_new", apart).withColumn("span", F.sum("_new").over(per_notice))
-    spans = merged.groupBy(*one, *source, "span").agg(
-        F.sum("votes").alias("votes"), F.bit_or("telling").alias("telling"), F.collect_list(F.struct("begin", "votes")).alias("starts"))
+    # Each diagonal with those that follow closely: a run counts once, however often the text repeats it.
+    near = Window.partitionBy(*one, "notice").orderBy("begin").rangeBetween(0, SHIFT)
+    held = F.array_size(F.array_distinct(F.flatten(F.collect_list("places").over(near))))
+    rows = rows.withColumns({"held": held, "telling": F.bit_or("telling").over(near)})
 
     # Rows with equal id and text vote together: the marker's votes tell how many there are.
     copies = F.max(F.when(F.col("notice") < 0, F.col("votes")))
-    rows = spans.withColumn("copies", copies.over(Window.partitionBy(*one)))
-    full = F.filter("starts", lambda s: s["votes"] == F.col("copies") * F.col("all_runs"))
-    rows = rows.withColumn("begins", F.when(F.col("phrase"), F.transform(full, lambda s: s["begin"])))
-    share = F.least(F.col("votes") / F.col("copies") / F.col("all_runs"), F.lit(1.0))
-    rows = rows.withColumn("share", F.when(F.col("notice") >= 0, share).otherwise(0.0))
-    stands = F.size("begins") > 0
+    rows = rows.withColumn("copies", copies.over(Window.partitionBy(*one)))
+    rows = rows.withColumn("share", F.when(F.col("notice") >= 0, F.col("held") / F.col("all_runs")).otherwise(0.0))
+    stands = F.col("phrase") & (F.col("votes") == F.col("copies") * F.col("all_runs"))
     labelled = F.when(F.col("phrase"), stands).otherwise(
         (F.col("share") >= COVERED) & (F.col("telling") == F.col("all_telling")))
     out = rows.groupBy(*one).agg(
         F.first("copies").alias("copies"),
-        F.sum(F.when(stands, F.size("begins")).otherwise(0)).alias("n_base"),
-        F.min(F.array_min("begins")).cast("long").alias("first_word"),
-        F.max(F.array_max("begins")).cast("long").alias("last_word"),
+        F.count(F.when(stands, 1)).alias("n_base"),
+        F.min(F.when(stands, F.col("begin"))).cast("long").alias("first_word"),
+        F.max(F.when(stands, F.col("begin"))).cast("long").alias("last_word"),
         F.array_join(F.array_sort(F.collect_set(F.when(stands, F.col("label")))), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.collect_set(F.when(
             (F.col("notice") >= 0) & labelled, F.col("label")))), ",").alias("labels"),

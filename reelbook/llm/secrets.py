@@ -39,11 +39,17 @@ _SPACE = r"[\x20\x09-\x0D]+"
 
 #: Words that announce a secret, also as a part of a name.
 ANNOUNCING = "(?i:password|passwd|passphrase|passcode|pwd|secret|token|credential|key)"
-#: Such a word up to the value, and the value, which is only looked at: it may announce the next one.
+#: Characters of a value without quotes that are looked at, and of the word around a value.
+VALUE_LENGTH, WORD_LENGTH = 512, 1024
+_STOPS = r"""["'`,;:.)\]}>]"""
+#: A name with such a word up to the value, and the value, which is only looked at: it may announce the next one.
+#: A name is tried at its beginning only and a row of punctuation at its first character, so that time grows with the text.
 _ANNOUNCED = (
-    f"({ANNOUNCING}" r"""(?:[\w.-]*+["'`)\]]*+\s*+(?:[:=]++>?+|>)\s*+|s?+["'`)\]]*+\s++(?![:=])(?:(?:is|are|was)\s++)?+)["'`]?+)"""
+    rf"""((?<![\w.-])(?:(?=[\w.-]*?{ANNOUNCING})[\w.-]++["'`)\]]*+\s*+(?:[:=]++>?+|>)\s*+"""
+    rf"""|[\w.-]++(?<={ANNOUNCING}s?)["'`)\]]*+\s++(?![:=])(?:(?:is|are|was)\s++)?+)["'`]?+)"""
     r"""(?=((?<=")[^"\r\n]++(?=")|(?<=')[^'\r\n]++(?=')|(?<=`)[^`\r\n]++(?=`)"""
-    r"""|[^\s"'`]\S*?(?=["'`,;:.)\]}>]*+(?:\s|$)|[,;&]["']?\w++["']?[:=]|["'`][,;)\]}]|</)))""")
+    rf"""|[^\s"'`](?:\S{{0,{VALUE_LENGTH - 2}}}?(?=(?<!{_STOPS}){_STOPS}*+(?:\s|$)|[,;&]["']?\w++["']?[:=]|["'`][,;)\]}}]|</)"""
+    rf"""|\S{{{VALUE_LENGTH - 1}}}+)))""")
 #: Stands before a value while its word is looked up; no text uses this code point.
 _MARK = "\uFDD0"
 
@@ -91,10 +97,17 @@ def find_candidates(texts: DataFrame, *carried: str) -> DataFrame:
         x["word"].alias("word"), x["_lead"].alias("_lead"), x["_value"].alias("_value")))
     # A value that is a run as a whole is among the runs already.
     announced = F.filter(announced, lambda x: ~(x["_value"].rlike(f"^{_RUN}$") & _is_mixed(x["_value"])))
-    found = holding.select(*carried, "_w", F.explode(F.concat(runs, announced)).alias("_found")).select(*carried, "_w", "_found.*")
-    near = F.filter(F.array(*[F.regexp_replace(F.lower(F.get("_w", F.col("word") + k)), "[^a-z]", "")
-                              for k in range(-NEIGHBOURS, NEIGHBOURS + 1) if k]), lambda w: F.coalesce(w != "", F.lit(False)))
-    rows = found.select(*carried, "word", "_lead", "_value", F.get("_w", F.col("word")).alias("_whole"), near.alias("_near"))
+
+    def word(at: Column) -> Column:
+        return F.substring(F.get("_w", at), 1, WORD_LENGTH)
+
+    # What is needed of the words around is taken here, so that the text isn't carried along with each finding.
+    placed = F.transform(F.concat(runs, announced), lambda x: F.struct(
+        x["word"].alias("word"), x["_lead"].alias("_lead"), x["_value"].alias("_value"), word(x["word"]).alias("_whole"),
+        F.array(*[word(x["word"] + k) for k in range(-NEIGHBOURS, NEIGHBOURS + 1) if k]).alias("_around")))
+    near = F.filter(F.transform("_around", lambda w: F.regexp_replace(F.lower(w), "[^a-z]", "")),
+                    lambda w: F.coalesce(w != "", F.lit(False)))
+    rows = holding.select(*carried, F.explode(placed).alias("_found")).select(*carried, "_found.*").withColumn("_near", near)
     value, before = F.col("_value"), F.coalesce(F.col("_lead"), F.expr("substring_index(_whole, _value, 1)"))
     # What leads to the candidate, such as "password=", is a neighbour too.
     own = F.filter(F.split(F.lower(before), "[^A-Za-z]+"), lambda w: w != "")
@@ -115,21 +128,28 @@ def find_candidates(texts: DataFrame, *carried: str) -> DataFrame:
         F.concat("_near", own).alias("neighbours"))
 
 
-def fit_forest(labelled: DataFrame, most: int = MAX_LABELLED) -> PipelineModel:
-    """Train on ``text`` (with candidates) and ``is_secret`` (for all candidates in the text)."""
+def fit_forest(labelled: DataFrame, most: int = MAX_LABELLED) -> PipelineModel | None:
+    """Train on ``text`` (with candidates) and ``is_secret`` (for all candidates in the text); no model without any."""
     rows = find_candidates(labelled.where(F.col("is_secret").isNotNull()), "is_secret").orderBy(
         F.xxhash64("secret_sha256", "word")).limit(most)
     # The forest reads its rows several times.
     rows = keep(rows.withColumn("label", F.col("is_secret").cast("double")), "labelled-findings")
+    if rows.isEmpty():
+        return None
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED, featureSubsetStrategy="onethird")
     return Pipeline(stages=[
         HashingTF(inputCol="neighbours", outputCol="_hashed", numFeatures=NEIGHBOUR_SLOTS, binary=True),
         VectorAssembler(inputCols=[*NUMBERS, "_hashed"], outputCol="features"), forest]).fit(rows)
 
 
-def find_secrets(docs: DataFrame, model: PipelineModel) -> DataFrame:
-    """Every candidate in ``docs``: ``doc_id, word, secret_sha256, length, score, is_secret``."""
-    scored = model.transform(find_candidates(docs, "doc_id"))
-    score = vector_to_array("probability")[1]
+def find_secrets(docs: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Every candidate in ``docs``: ``doc_id, word, secret_sha256, length, score, is_secret``.
+
+    Without a model nothing is known to be a false alarm, and every candidate has score 1.
+    """
+    candidates = find_candidates(docs, "doc_id")
+    scored = candidates if model is None else model.transform(candidates)
+    # A model that has only seen false alarms gives no second probability.
+    score = F.lit(1.0) if model is None else F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
     return scored.select("doc_id", "word", "secret_sha256", F.col("length").cast("int").alias("length"),
                          score.alias("score"), (score >= 0.5).alias("is_secret"))

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -33,6 +34,9 @@ from reelbook.llm.words import slices
 RULES = ("first", "most", "split")
 #: How the byte-level vocabularies split text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The pattern looks back from the end of white space, which fails on very long runs; those are split off before.
+_WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LONG_WHITE = re.compile(f"[{_WHITE}]{{50000,}}")
 #: Characters given to the encoder at a time; longer texts are cut before a space that follows a letter.
 _PIECE = 200_000
 
@@ -50,13 +54,22 @@ class Encoder:
     def __init__(self, ranks: bytes):
         merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
+        self.white = tiktoken.Encoding("white", pat_str=r"\s+", mergeable_ranks=merges, special_tokens={})
         self.length = np.zeros(max(merges.values()) + 1, np.int64)
         self.length[list(merges.values())] = [len(token) for token in merges]
 
     def sizes(self, text: str) -> np.ndarray:
-        if len(text) <= _PIECE:
+        if len(text) <= _PIECE and not _LONG_WHITE.search(text):
             return self.length[self.encoding.encode_to_numpy(text)]
-        return np.concatenate([self.length[self.encoding.encode_to_numpy(p)] for p in _pieces(text)])
+        begin, found = 0, []
+        for run in _LONG_WHITE.finditer(text):
+            # The last character of white space belongs to what follows.
+            end = run.end() - (run.end() < len(text))
+            found += [self.encoding.encode_to_numpy(p) for p in _pieces(text[begin:run.start()])]
+            found.append(self.white.encode_to_numpy(text[run.start():end]))
+            begin = end
+        found += [self.encoding.encode_to_numpy(p) for p in _pieces(text[begin:])]
+        return self.length[np.concatenate(found)]
 
 
 def _pieces(text: str) -> Iterator[str]:

@@ -42,6 +42,8 @@ REVISIT_BYTES = 1000
 ARCHIVE_BYTES = 32 << 20
 #: Bytes of the first records of a file that its dictionary is built from, and the dictionary's size.
 SAMPLE_BYTES, DICTIONARY_BYTES = 2 << 20, 64 << 10
+#: Longer records give several samples of this size.
+SAMPLE_PIECE = 16 << 10
 LEVEL = 3
 
 #: Magic number of the skippable frame that holds the dictionary.
@@ -76,8 +78,9 @@ def build_record(page_id, url: str | None, payload: bytes, digest: str, date: st
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def build_dictionary(samples: list[bytes]) -> zstandard.ZstdCompressionDict | None:
-    """A dictionary from records; none if they are too few or too small to learn from."""
+def build_dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict | None:
+    """A dictionary from records; none if they hold too little to learn from."""
+    samples = [r[i:i + SAMPLE_PIECE] for r in records for i in range(0, len(r), SAMPLE_PIECE)]
     if len(samples) < 8 or sum(map(len, samples)) < 8 * 1024:
         return None
     try:

@@ -2,6 +2,8 @@
 
 import hashlib
 import io
+import struct
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +40,17 @@ def test_archive_begins_with_its_dictionary():
     assert [int(h["page-id"]) for h, _ in warc.read_archive(io.BytesIO(data))] == list(range(500))
 
 
+@pytest.mark.parametrize("sizes", [[3_000_000, 10], [300_000] * 4])
+def test_archive_of_large_pages_has_a_dictionary(sizes):
+    records = [warc.build_record(i, None, b" ".join(b"<p>%d</p>" % (k * i) for k in range(1, n // 12)), "00" * 20, "2020-01-01T00:00:00Z")
+               for i, n in enumerate(sizes, 1)]
+    out = io.BytesIO()
+    warc.write_archive(iter(records), out)
+    assert struct.unpack("<I", out.getvalue()[:4])[0] == warc.DICTIONARY_FRAME
+    out.seek(0)
+    assert [len(block) for _, block in warc.read_archive(out)] == [int(r.split(b"Content-Length: ")[1].split(b"\r\n")[0]) for r in records]
+
+
 def test_mix_keeps_weights_and_limit(spark):
     sizes = {"big": 900, "mid": 90, "small": 30, None: 9}
     rows = [(n * 10_000 + i, s, 50 + i % 100) for n, (s, count) in enumerate(sizes.items()) for i in range(count)]
@@ -118,3 +131,19 @@ def test_announced_values_are_candidates(spark):
         found[r.doc_id].append((r.word, r.secret_sha256))
     for i, (text, values) in enumerate(texts):
         assert sorted(found[i]) == sorted((w, hashlib.sha256(v.encode()).hexdigest()) for w, v in values), text
+
+
+@pytest.mark.parametrize("text, most", [
+    ("key" * 350_000, 0), ("key" + "." * 1_000_000, 0), ("key " + "." * 1_000_000, 1), ("key=" * 50_000, 50_000), ("key=" + "a." * 400_000, 1),
+    ("token: x " * 60_000, 60_000), ("key " + ".)" * 400_000 + "x", 1)])
+def test_time_of_the_secret_scan_grows_with_the_text(spark, text, most):
+    """The texts are made up: each once took time with the square of its length."""
+    began = time.monotonic()
+    found = secrets.find_candidates(spark.createDataFrame([(1, text)], "doc_id long, text string"), "doc_id").count()
+    assert found <= most and time.monotonic() - began < 40
+
+
+def test_secret_scan_without_labelled_findings(spark):
+    docs = spark.createDataFrame([(1, "password=made-up")], "doc_id long, text string")
+    model = secrets.fit_forest(docs.selectExpr("text", "true AS is_secret").limit(0))
+    assert [(r.score, r.is_secret) for r in secrets.find_secrets(docs, model).collect()] == [(1.0, True)]

@@ -156,6 +156,13 @@ def test_license_phrases_and_notices(spark):
     assert labels == {0: "", 1: "", 2: "", 3: "mit", 4: "gpl-3", 5: "agpl-3", 6: "apache-2", 7: "cc-by-nc", 8: "mit", 9: "mit", 10: ""}
 
 
+def test_repetitive_prose_has_no_license(spark):
+    texts = ["free of charge " * 30, "the public domain " * 12, "in source and binary forms with or without " * 9,
+             "permission is hereby granted " * 3 + "free of charge to any person " * 3]
+    rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert all(r.labels == "" and r.score < licenses.COVERED for r in rows)
+
+
 def test_versions_of_licenses_are_told_apart(spark):
     header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as "
               "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
@@ -191,6 +198,14 @@ def test_tokens_of_sections_add_up(spark, odd_docs):
     assert [r.n_bytes for r in fields] == [4, 1, 1]
 
 
+def test_long_white_space_gives_the_tokens_of_the_pattern():
+    encoder = token_counts.Encoder(token_counts.read_ranks())
+    for text in ("a b" + " " * 60_000 + "c d", " \n" * 40_000 + "x", "x\u3000" + "\n" * 70_000, " " * 50_000, "é" + " " * 50_001 + "\x1cé"):
+        assert encoder.sizes(text).tolist() == encoder.length[encoder.encoding.encode_to_numpy(text)].tolist()
+    huge = "word" + " " * 2_000_000 + "word"
+    assert encoder.sizes(huge).sum() == len(huge)
+
+
 def test_boundary_rules():
     import numpy as np
     sizes, ends = np.array([2, 4, 1]), np.array([3, 7])
