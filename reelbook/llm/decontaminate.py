@@ -33,49 +33,50 @@ from reelbook.llm.words import ALPHANUMERIC, Words, find_words, free_memory, rol
 
 WINDOW = 10
 SHINGLE = 3
-#: Most bytes of benchmark text that are searched for in one pass over the documents.
-BLOCK_BYTES = 32 << 20
+#: Most bytes of benchmark text that are searched for in one pass over the documents.  The index takes about six times as much.
+BLOCK_BYTES = 16 << 20
 
 
 @dataclass
 class Windows:
-    """Distinct windows of one length: word hashes in rows, and the ids of the items that have them."""
+    """Distinct windows of one length, as places in the items' word hashes, which lie end to end.
 
-    words: np.ndarray
-    items: list[list[str]]
+    Window w begins at ``begin[w]`` and is in the items ``item[first[w]:first[w + 1]]``.
+    """
 
-    @property
-    def length(self) -> int:
-        return self.words.shape[1]
+    length: int
+    begin: np.ndarray
+    first: np.ndarray
+    item: np.ndarray
 
     @property
     def shingle(self) -> int:
         return min(SHINGLE, self.length)
 
-    def shingles(self) -> np.ndarray:
-        """Hashes of each window's shingles, by place in the window."""
-        places = self.length - self.shingle + 1
-        return np.stack([rolling_rows(self.words[:, p:p + self.shingle]) for p in range(places)], 1)
-
 
-def rolling_rows(words: np.ndarray) -> np.ndarray:
-    """The hash of each row's words, as ``rolling`` gives it for words in a text."""
-    n = words.shape[1]
-    return rolling(words.ravel(), n)[::n]
-
-
-def item_windows(ids: list, texts: list, size: int = WINDOW) -> list[Windows]:
-    """The distinct windows of all items, by length."""
-    found: dict[int, dict[bytes, set]] = {}
-    words = find_words(pa.array(texts, pa.string()), ALPHANUMERIC, lower=True)
-    for i, item in enumerate(ids):
-        own = words.hashes[words.first[i]:words.first[i + 1]]
-        length = min(size, len(own))
-        for at in range(len(own) - length + 1 if length else 0):
-            found.setdefault(length, {}).setdefault(own[at:at + length].tobytes(), set()).add(item)
-    return [Windows(np.frombuffer(b"".join(by), np.uint64).reshape(-1, length),
-                    [sorted(str(x) for x in items if x is not None) for items in by.values()])
-            for length, by in sorted(found.items())]
+def _starts(first: np.ndarray) -> np.ndarray:
+    """Where each group of equal neighbours begins, and the end."""
+    return np.append(np.flatnonzero(np.append(True, first[1:] != first[:-1])), len(first)) if len(first) else np.zeros(1, np.int64)
+
+
+def item_windows(words: Words, names: np.ndarray, size: int = WINDOW) -> list[Windows]:
+    """The distinct windows of all items, by length.  ``names`` has each item's number, or -1 without an id."""
+    owner, out = words.text_of, []
+    short = [n for n in np.unique(words.counts).tolist() if 0 < n < size]
+    for length in [*short, size]:
+        begin = whole_runs(words, size) if length == size else words.first[:-1][words.counts == length]
+        if not len(begin):
+            continue
+        begin = begin[np.argsort(rolling(words.hashes, length)[begin], kind="stable")]
+        new = np.zeros(len(begin), bool)
+        new[0] = True
+        for k in range(length):
+            new[1:] |= words.hashes[begin[1:] + k] != words.hashes[begin[:-1] + k]
+        pairs = np.unique(np.stack([np.cumsum(new) - 1, names[owner[begin]]], 1), axis=0)
+        pairs = pairs[pairs[:, 1] >= 0]
+        out.append(Windows(length, begin[new].astype(np.int32), np.searchsorted(pairs[:, 0], np.arange(new.sum() + 1)).astype(np.int32),
+                           pairs[:, 1].astype(np.int32)))
+    return out
 
 
 def _known(hashes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,13 +89,19 @@ def _known(hashes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return at[hit], place[hit]
 
 
-def count_shingles(docs: DataFrame, groups: list[Windows]) -> dict[int, np.ndarray]:
-    """How often each shingle of the windows occurs in the documents, by shingle size.
+def count_shingles(docs: DataFrame, hashes: np.ndarray, groups: list[Windows]) -> dict[int, np.ndarray]:
+    """How often the shingle at each place of the items occurs in the documents, by shingle size.
 
     Counts are summed per task first; only shingles of the block come back.
     """
-    wanted = {size: np.unique(np.concatenate([g.shingles().ravel() for g in groups if g.shingle == size]))
-              for size in {g.shingle for g in groups}}
+    places, wanted = {}, {}
+    for size in {g.shingle for g in groups}:
+        used = np.zeros(len(hashes), bool)
+        for g in groups:
+            for p in range(g.length - size + 1 if g.shingle == size else 0):
+                used[g.begin + p] = True
+        places[size] = np.flatnonzero(used)
+        wanted[size] = np.unique(rolling(hashes, size)[places[size]])
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,39 +125,39 @@ def count_shingles(docs: DataFrame, groups: list[Windows]) -> dict[int, np.ndarr
         own = found[found["size"] == size]
         times = np.zeros(len(known), np.int64)
         times[own["place"].to_numpy()] = own["times"].to_numpy()
-        counts[size] = times[np.searchsorted(known, np.concatenate(
-            [g.shingles().ravel() for g in groups if g.shingle == size]))]
+        counts[size] = np.zeros(len(hashes), np.int64)
+        counts[size][places[size]] = times[np.searchsorted(known, rolling(hashes, size)[places[size]])]
     return counts
 
 
 @dataclass
 class Lookup:
-    """Windows of one length, sorted by their rarest shingle."""
+    """Windows of one length by their rarest shingle: those of ``prefix[i]`` are ``order[first[i]:first[i + 1]]``."""
 
     windows: Windows
     prefix: np.ndarray
     first: np.ndarray
+    order: np.ndarray
     offset: np.ndarray
 
 
-def build_lookups(groups: list[Windows], counts: dict[int, np.ndarray]) -> list[Lookup]:
-    used = dict.fromkeys(counts, 0)
+def build_lookups(hashes: np.ndarray, groups: list[Windows], counts: dict[int, np.ndarray]) -> list[Lookup]:
     out = []
     for g in groups:
-        hashes = g.shingles()
-        times = counts[g.shingle][used[g.shingle]:used[g.shingle] + hashes.size].reshape(hashes.shape)
-        used[g.shingle] += hashes.size
-        offset = times.argmin(1)
-        rarest = hashes[np.arange(len(hashes)), offset]
-        order = np.argsort(rarest, kind="stable")
-        prefix, first = np.unique(rarest[order], return_index=True)
-        out.append(Lookup(Windows(g.words[order], [g.items[i] for i in order]), prefix,
-                          np.append(first, len(order)), offset[order]))
+        times, offset = counts[g.shingle][g.begin], np.zeros(len(g.begin), np.int32)
+        for p in range(1, g.length - g.shingle + 1):
+            here = counts[g.shingle][g.begin + p]
+            offset[here < times] = p
+            times = np.minimum(times, here)
+        rarest = rolling(hashes, g.shingle)[g.begin + offset]
+        order = np.argsort(rarest, kind="stable").astype(np.int32)
+        first = _starts(rarest[order])
+        out.append(Lookup(g, rarest[order[first[:-1]]], first.astype(np.int32), order, offset))
     return out
 
 
-def find_hits(words: Words, lookups: list[Lookup]) -> tuple[np.ndarray, dict[int, set]]:
-    """Which words lie in an occurrence of a window, and the ids of the items found, by text."""
+def find_hits(words: Words, hashes: np.ndarray, lookups: list[Lookup]) -> tuple[np.ndarray, dict[int, set]]:
+    """Which words lie in an occurrence of a window, and the numbers of the items found, by text."""
     change = np.zeros(len(words.hashes) + 1, np.int64)
     items: dict[int, set] = {}
     owner = words.text_of
@@ -159,32 +166,38 @@ def find_hits(words: Words, lookups: list[Lookup]) -> tuple[np.ndarray, dict[int
         runs = whole_runs(words, look.windows.shingle)
         at, place = _known(rolling(words.hashes, look.windows.shingle)[runs], look.prefix)
         at = runs[at]
-        window = look.first[place]
+        nth = look.first[place]
         last = look.first[place + 1]
         while len(at):
+            window = look.order[nth]
             begin = at - look.offset[window]
             text = owner[at]
             fits = (begin >= words.first[text]) & (begin + length <= words.first[text + 1])
             begin, text, same = begin[fits], text[fits], window[fits]
             for k in range(length):
-                equal = words.hashes[begin + k] == look.windows.words[same, k]
+                equal = words.hashes[begin + k] == hashes[look.windows.begin[same] + k]
                 begin, text, same = begin[equal], text[equal], same[equal]
             np.add.at(change, begin, 1)
             np.add.at(change, begin + length, -1)
             for t, w in set(zip(text.tolist(), same.tolist())):
-                items.setdefault(t, set()).update(look.windows.items[w])
-            more = window + 1 < last
-            at, window, last = at[more], window[more] + 1, last[more]
+                items.setdefault(t, set()).update(look.windows.item[look.windows.first[w]:look.windows.first[w + 1]].tolist())
+            more = nth + 1 < last
+            at, nth, last = at[more], nth[more] + 1, last[more]
     return np.cumsum(change[:-1]) > 0, items
 
 
-def _blocks(benchmark: DataFrame, size: int, block_bytes: int) -> Iterator[list[Windows]]:
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[tuple[list[str], np.ndarray, Words]]:
+    """The benchmark in blocks: the different ids in order, the number of each item's id (or -1), and the items' words."""
     rows = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where(F.col("text").isNotNull())
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(1, math.ceil(total / block_bytes))
     for k in range(count):
-        block = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == k).collect()
-        yield item_windows([r.item_id for r in block], [r.text for r in block], size)
+        block = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == k).toArrow().combine_chunks()
+        ids = block["item_id"].to_pylist()
+        names = sorted({x for x in ids if x is not None})
+        number = {x: i for i, x in enumerate(names)}
+        texts = pa.concat_arrays(block["text"].chunks) if block.num_rows else pa.array([], pa.string())
+        yield names, np.array([number.get(x, -1) for x in ids], np.int64), find_words(texts, ALPHANUMERIC, lower=True)
 
 
 def mark_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, drop: tuple[str, ...] = (),
@@ -192,19 +205,21 @@ def mark_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, dro
     """``docs`` with ``n_words``, ``hit_words`` (positions, from 0) and ``found_items`` (ids as text, sorted)."""
     out = docs.drop("n_words", "hit_words", "found_items").withColumns(
         {"_words": F.array().cast("array<long>"), "_items": F.array().cast("array<string>")})
-    for number, groups in enumerate(_blocks(benchmark, size, block_bytes)):
-        lookups = build_lookups(groups, count_shingles(docs, groups)) if groups else []
-        shared = docs.sparkSession.sparkContext.broadcast(lookups)
+    for number, (names, numbers, own) in enumerate(_blocks(benchmark, block_bytes)):
+        groups = item_windows(own, numbers, size)
+        lookups = build_lookups(own.hashes, groups, count_shingles(docs, own.hashes, groups)) if groups else []
+        shared = docs.sparkSession.sparkContext.broadcast((names, own.hashes, lookups))
 
         def search(batch: pa.RecordBatch, shared=shared) -> dict:
             words = find_words(batch["text"], ALPHANUMERIC, lower=True)
-            hit, items = find_hits(words, shared.value)
+            names, hashes, lookups = shared.value
+            hit, items = find_hits(words, hashes, lookups)
             position = np.flatnonzero(hit)
             ends = np.searchsorted(position, words.first).astype(np.int32)
             own = position - words.first[words.text_of[position]]
             return {"n_words": words.counts,
                     "_new_words": pa.ListArray.from_arrays(ends, pa.array(own, pa.int64())),
-                    "_new_items": [sorted(items.get(i, ())) for i in range(batch.num_rows)]}
+                    "_new_items": [[names[k] for k in sorted(items.get(i, ()))] for i in range(batch.num_rows)]}
 
         if number:
             out = keep(out, "benchmark-hits")

@@ -225,6 +225,8 @@ def _link_blocks(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             grid = np.zeros((len(held), 4096), np.float32)
             grid[row[now], column[now] - begin] = 1
             both += grid @ grid.T
+        # Counts are exact in 32 bits, a hundred times as much may not be.
+        both = both.astype(np.float64)
         linked = (100 * both >= percent * (count[:, None] + count[None, :] - both)) & (label[:, None] < label[None, :])
         found, group = [], dict(zip(label.tolist(), label.tolist()))
 

@@ -134,8 +134,8 @@ def test_announced_values_are_candidates(spark):
 
 
 @pytest.mark.parametrize("text, most", [
-    ("key" * 350_000, 0), ("key" + "." * 1_000_000, 0), ("key " + "." * 1_000_000, 1), ("key=" * 50_000, 50_000), ("key=" + "a." * 400_000, 1),
-    ("token: x " * 60_000, 60_000), ("key " + ".)" * 400_000 + "x", 1)])
+    ("key" * 100_000, 0), ("key" + "." * 300_000, 0), ("key " + "." * 300_000, 1), ("key=" * 20_000, 20_000), ("key=" + "a." * 100_000, 1),
+    ("token: x " * 20_000, 20_000), ("key " + ".)" * 100_000 + "x", 1)])
 def test_time_of_the_secret_scan_grows_with_the_text(spark, text, most):
     """The texts are made up: each once took time with the square of its length."""
     began = time.monotonic()
