@@ -36,7 +36,8 @@ RULES = ("first", "most", "split")
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The pattern looks back from the end of white space, which fails on very long runs; those are split off before.
 _WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_LONG_WHITE = re.compile(f"[{_WHITE}]{{50000,}}")
+_LONG = 50_000
+_LONG_WHITE = re.compile(f"[{_WHITE}]{{{_LONG},}}")
 #: Characters given to the encoder at a time; longer texts are cut before a space that follows a letter.
 _PIECE = 200_000
 
@@ -59,7 +60,7 @@ class Encoder:
         self.length[list(merges.values())] = [len(token) for token in merges]
 
     def sizes(self, text: str) -> np.ndarray:
-        if len(text) <= _PIECE and not _LONG_WHITE.search(text):
+        if len(text) < _LONG or len(text) <= _PIECE and not _LONG_WHITE.search(text):
             return self.length[self.encoding.encode_to_numpy(text)]
         begin, found = 0, []
         for run in _LONG_WHITE.finditer(text):
