@@ -13,8 +13,11 @@ each.  Several orders are used:
 
 Equal sets are one node from the start.  A shingle whose prefix bucket is large is
 not expanded into pairs: a few members are compared with all others, which joins most
-of a group of copies.  Members that are still apart are then compared block by block,
-so no link between two groups is missed and no list of pairs is ever made.
+of a group of copies.  If members are still apart, their shingles are put in groups that
+mostly occur together, such as those of one passage.  In a fixed order of these groups, a bucket is
+split by the first, second, third ... group that similar sets have in common, until few members are apart.
+These are compared block by block, so no link is missed, and texts made of the same few
+passages are only compared if they share most of them.
 
 Null and empty texts have no shingles and link with nothing.  A text with fewer
 than five words is one shingle.  Rows without an id link with nothing.  Rows with
@@ -27,12 +30,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelbook.llm.frames import keep
-from reelbook.llm.repeats import deal_out, held_keys, is_in, repeated_runs, run_keys
+from reelbook.llm.repeats import deal_out, groups, held_keys, is_in, repeated_runs, run_keys
 from reelbook.llm.words import SPACED, find_words, free_memory, mix, slices, text_windows
 from reelbook.operators.components import connected_components
 
@@ -46,6 +50,10 @@ ORDERS = 3
 #: Buckets up to this size are compared pair by pair at once; larger ones by pivots first.
 SMALL_BUCKET = 12
 PIVOTS = 4
+#: Candidate pairs that one task compares.
+PAIRS_PER_TASK = 200_000
+#: Large buckets are split until no more than this many members are outside their largest group of linked sets.
+MOST_OTHERS = 512
 #: Nodes in a block when what is left of large buckets is compared.
 BLOCK = 256
 
@@ -142,6 +150,8 @@ def prefix_rows(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The pairs ``src, dst`` whose sets are similar enough."""
+    tasks = max(pairs.sparkSession.sparkContext.defaultParallelism, pairs.count() // PAIRS_PER_TASK)
+    pairs = pairs.repartition(tasks, "src")
     columns = ("n_shingles", "shared", "late")
     for side in ("src", "dst"):
         own = sets.select(F.col("node").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in columns])
@@ -149,14 +159,21 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) ->
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            linked = []
-            for n, x, xl, m, y, yl in zip(*(b[f"{s}_{c}"].to_pylist() for s in ("src", "dst") for c in columns)):
-                x, y = np.frombuffer(x, "<u8"), np.frombuffer(y, "<u8")
-                xl, yl = np.frombuffer(xl, bool), np.frombuffer(yl, bool)
-                near = all(np.isin(_prefix(n, x, xl, k, percent), _prefix(m, y, yl, k, percent)).any()
-                           for k in range(1, ORDERS))
-                both = len(np.intersect1d(x, y, assume_unique=True)) if near else 0
-                linked.append(100 * both >= percent * (n + m - both))
+            linked, seen = [], {}
+
+            def read(node: int, count: int, shared: bytes, late: bytes) -> list[np.ndarray]:
+                """The set and its prefixes under the other orders, each sorted."""
+                if node not in seen:
+                    held, last = np.frombuffer(shared, "<u8"), np.frombuffer(late, bool)
+                    seen[node] = [held, *(np.sort(_prefix(count, held, last, k, percent)) for k in range(1, ORDERS))]
+                return seen[node]
+
+            sides = (zip(*(b[c].to_pylist() for c in (s, *(f"{s}_{c}" for c in columns)))) for s in ("src", "dst"))
+            for one, other in zip(*sides):
+                (x, *first), (y, *second) = read(*one), read(*other)
+                near = all(is_in(p, q).any() for p, q in zip(first, second))
+                both = int(is_in(x, y).sum()) if near else 0
+                linked.append(100 * both >= percent * (one[1] + other[1] - both))
             yield b.select(["src", "dst"]).filter(pa.array(linked, pa.bool_()))
         free_memory()
 
@@ -184,34 +201,175 @@ def _candidates(rows: DataFrame, percent: int) -> DataFrame:
         F.least("node", "other").alias("src"), F.greatest("node", "other").alias("dst")).distinct()
 
 
+def _token_groups(sets: DataFrame) -> pa.Table:
+    """``shingle, first, second`` of frequent shingles: the lowest hashes of the nodes that hold them.
+
+    Shingles of one passage are mostly held by the same nodes and so get the
+    same values.  The lower ``first`` is, the more nodes hold the shingle.
+    There are at most ``KNOWN_FREQUENT`` rows.
+    """
+
+    def lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            held = [np.frombuffer(x, "<u8")[np.frombuffer(late, bool)]
+                    for x, late in zip(b["shared"].to_pylist(), b["late"].to_pylist())]
+            node = np.repeat(b["node"].to_numpy().view(np.uint64), [len(x) for x in held])
+            shingles = np.concatenate([np.zeros(0, np.uint64), *held])
+            order = np.argsort(shingles, kind="stable")
+            distinct, at = groups(shingles[order])
+            if len(distinct):
+                hashes = [np.minimum.reduceat((mix(node + np.uint64(k)) >> np.uint64(1))[order], at[:-1]) for k in (1, 2)]
+                yield pa.RecordBatch.from_pydict({"shingle": distinct.view("<i8"), "first": hashes[0].view("<i8"),
+                                                  "second": hashes[1].view("<i8")})
+        free_memory()
+
+    found = sets.select("node", "shared", "late").mapInArrow(lowest, "shingle long, first long, second long")
+    return found.groupBy("shingle").agg(F.min("first").alias("first"), F.min("second").alias("second")).toArrow()
+
+
+def grouped_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``node, label, size, room, rare, tokens, weights``: each set as groups of shingles in one fixed order.
+
+    The order begins with ``rare`` shingles, each a group of its own, and ends
+    with the groups that most nodes hold.  ``weights`` says how many shingles
+    of a group the node holds.  Of these, at most ``room`` can be missing in a
+    similar set.
+    """
+    known = _token_groups(sets)
+    known = known.take(pc.sort_indices(pc.cast(known["shingle"], pa.uint64(), safe=False)))
+    table = sets.sparkSession.sparkContext.broadcast([known[c].to_numpy().view(np.uint64) for c in known.column_names])
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles, first, second = table.value
+        for b in batches:
+            rows = []
+            for count, shared, late in zip(*(b[c].to_pylist() for c in ("n_shingles", "shared", "late"))):
+                shared, late = np.frombuffer(shared, "<u8"), np.frombuffer(late, bool)
+                rare = np.sort(mix(shared[~late]))
+                at = np.searchsorted(shingles, shared[late])
+                token = mix(first[at] ^ mix(second[at]))
+                order = np.lexsort((token, ~first[at]))
+                token, ends = groups(token[order])
+                rows.append((prefix_length(count, percent) - 1 - (count - len(shared)), len(rare),
+                             np.concatenate([rare, token]).tobytes(),
+                             np.concatenate([np.ones(len(rare), "<i8"), np.diff(ends)]).tobytes()))
+            room, rare, tokens, weights = zip(*rows) if rows else ([], [], [], [])
+            yield pa.RecordBatch.from_arrays(
+                [b["node"], b["label"], b["n_shingles"], pa.array(room, pa.int64()), pa.array(rare, pa.int64()),
+                 pa.array(tokens, pa.binary()), pa.array(weights, pa.binary())],
+                names=["node", "label", "size", "room", "rare", "tokens", "weights"])
+
+    return keep(sets.select("node", "label", "n_shingles", "shared", "late").mapInArrow(
+        describe, "node long, label long, size long, room long, rare long, tokens binary, weights binary"), "grouped-sets")
+
+
+def _next_tokens(rows: DataFrame) -> DataFrame:
+    """Each row once for every group of shingles that may be the next one it has in common with a similar set.
+
+    ``bucket`` is a hash of the groups in common so far, ``at`` the position
+    behind the last of them and ``room`` the shingles that may still be
+    missing.  ``at`` is -1 in buckets of sets that have no more in common.
+    """
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            picked, bucket, place, left = [], [], [], []
+            columns = (b[c].to_pylist() for c in ("bucket", "at", "room", "tokens", "weights"))
+            for i, (path, at, room, tokens, weights) in enumerate(zip(*columns)):
+                tokens, weights = np.frombuffer(tokens, "<u8")[at:], np.frombuffer(weights, "<i8")[at:]
+                skipped = np.concatenate([[0], np.cumsum(weights)])
+                n = int(np.searchsorted(skipped, room, side="right"))
+                ended = n > len(tokens)
+                n = min(n, len(tokens))
+                keys = mix(tokens[:n] ^ mix(np.full(n, path, np.int64).view(np.uint64)))
+                picked.append(np.full(n, i)), bucket.append(keys.view("<i8"))
+                place.append(at + 1 + np.arange(n)), left.append(room - skipped[:n])
+                if ended and at:
+                    picked.append([i]), bucket.append(mix(np.array([path], np.int64).view(np.uint64)).view("<i8"))
+                    place.append([-1]), left.append([0])
+            if picked:
+                same = b.select(["node", "label", "size", "rare"]).take(pa.array(np.concatenate(picked).astype(np.int64)))
+                yield pa.RecordBatch.from_arrays(
+                    [*same.columns, *(pa.array(np.concatenate(c).astype(np.int64)) for c in (bucket, place, left))],
+                    names=["node", "label", "size", "rare", "bucket", "at", "room"])
+
+    return rows.select("node", "label", "size", "rare", "bucket", "at", "room", "tokens", "weights").mapInArrow(
+        emit, "node long, label long, size long, rare long, bucket long, at long, room long")
+
+
+def split_buckets(sets: DataFrame, most: int) -> DataFrame:
+    """``bucket, node, label, size, members`` such that any two similar sets with different labels share a bucket.
+
+    ``sets`` comes from ``grouped_sets``.  A bucket holds the sets that may
+    have the same first group of shingles in common.  While more than
+    ``most`` of its members are outside its largest label, it is split by the next group
+    in common, so members share more and more of their shingles.
+    """
+    done = None
+    rows = _next_tokens(sets.withColumns({"bucket": F.lit(0).cast("long"), "at": F.lit(0).cast("long")}))
+    while True:
+        rows = keep(rows, "bucket-rows")
+        labels = rows.groupBy("bucket", "label").agg(
+            F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("held"),
+            F.max(F.col("at").between(1, F.col("rare"))).alias("is_rare"), F.min("at").alias("at"))
+        buckets = labels.groupBy("bucket").agg(
+            F.sum("n").alias("members"), (F.sum("n") - F.max("n")).alias("others"), F.bit_xor("held").alias("held"),
+            F.max("is_rare").alias("is_rare"), (F.min("at") < 0).alias("ended"))
+        buckets = buckets.where("others > 0")
+        if done is None:
+            # Small buckets of one rare shingle have been compared pair by pair before.
+            buckets = buckets.where(~F.col("is_rare") | (F.col("members") > SMALL_BUCKET))
+        buckets = keep(buckets, "bucket-sizes")
+        ready = (F.col("others") <= most) | F.col("ended")
+        # Buckets with the same members are compared once.
+        final = buckets.where(ready).groupBy("members", "held").agg(F.min("bucket").alias("bucket"))
+        final = keep(rows.join(final.select("bucket", "members"), "bucket").select(
+            "bucket", "node", "label", "size", "members"), "split-buckets")
+        done = final if done is None else done.unionByName(final)
+        large = buckets.where(~ready).select("bucket")
+        if large.isEmpty():
+            return done
+        rows = _next_tokens(rows.join(large, "bucket").join(sets.select("node", "tokens", "weights"), "node"))
+
+
+def _link_buckets(opened: DataFrame, sets: DataFrame, percent: int, most: int) -> DataFrame:
+    """Links ``src, dst`` between nodes of different labels, none missed.  ``opened`` has ``node, label``."""
+    able = keep(sets.join(opened, "node"), "open-sets")
+    rows = split_buckets(grouped_sets(able, percent), most)
+    small = rows.where(F.col("members") <= SMALL_BUCKET)
+    other = small.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("node", "label", "size")])
+    pairs = small.join(other, "bucket").where(
+        (F.col("node") < F.col("other_node")) & (F.col("label") != F.col("other_label"))
+        & (100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")))
+    pairs = keep(pairs.select(F.col("node").alias("src"), F.col("other_node").alias("dst")).distinct(), "open-pairs")
+    blocks = _link_blocks(rows.where(F.col("members") > SMALL_BUCKET).select("bucket", "node", "label"), able, percent)
+    return similar_pairs(pairs, able, percent).unionByName(blocks)
+
+
 def _link_blocks(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``src, dst`` between different labels in large buckets, none missed.
+    """Links ``src, dst`` between different labels of a bucket.
 
-    ``rows`` has ``shingle, node, label``.  Nodes that share such buckets form
-    a cluster, which is cut into blocks of ``BLOCK`` nodes; a task compares
-    two blocks at a time.  Blocks of one and the same label are not compared.
+    ``rows`` has ``bucket, node, label``.  A bucket is cut into blocks of
+    about ``BLOCK`` nodes; a task compares two blocks at a time.  Blocks of one and the
+    same label are not compared.
     """
-    hubs = rows.groupBy("shingle").agg(F.min("node").alias("dst"))
-    shared = rows.join(hubs, "shingle").select(F.col("node").alias("src"), "dst").distinct()
-    clusters = connected_components(rows.select("node").distinct(), shared)
-    nodes = rows.select("node", "label").distinct().join(clusters.withColumnRenamed("component", "cluster"), "node")
-    sizes = nodes.groupBy("cluster", "label").agg(F.count(F.lit(1)).alias("n"))
-    # Small labels of a cluster are pooled.
+    sizes = rows.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
+    # Small labels of a bucket are pooled.
     sizes = sizes.withColumn("own", F.when(F.col("n") >= BLOCK, F.col("label")))
-    pools = sizes.groupBy("cluster", "own").agg(F.ceil(F.sum("n") / BLOCK).alias("blocks"))
-    sided = nodes.join(sizes.select("cluster", "label", "own"), ["cluster", "label"])
-    counted = pools.select(F.col("cluster").alias("_c"), F.col("own").alias("_o"), "blocks")
-    placed = keep(sided.join(counted, (F.col("cluster") == F.col("_c")) & F.col("own").eqNullSafe(F.col("_o")))
+    pools = sizes.groupBy("bucket", "own").agg(F.ceil(F.sum("n") / BLOCK).alias("blocks"))
+    sided = rows.join(sizes.select("bucket", "label", "own"), ["bucket", "label"])
+    counted = pools.select(F.col("bucket").alias("_b"), F.col("own").alias("_o"), "blocks")
+    placed = keep(sided.join(counted, (F.col("bucket") == F.col("_b")) & F.col("own").eqNullSafe(F.col("_o")))
                   .withColumn("block", F.xxhash64("own", F.pmod(F.xxhash64("node"), F.col("blocks"))))
-                  .select("cluster", "own", "block", "node", "label"), "cluster-blocks")
-    blocks = placed.select("cluster", "own", "block").distinct()
-    second = blocks.select("cluster", F.col("own").alias("own2"), F.col("block").alias("block2"))
-    tasks = blocks.join(second, "cluster").where(
+                  .select("bucket", "own", "block", "node", "label"), "bucket-blocks")
+    blocks = placed.select("bucket", "own", "block").distinct()
+    second = blocks.select("bucket", F.col("own").alias("own2"), F.col("block").alias("block2"))
+    tasks = blocks.join(second, "bucket").where(
         (F.col("block") <= F.col("block2")) & ~F.coalesce(F.col("own") == F.col("own2"), F.lit(False)))
-    tasks = tasks.select("cluster", F.struct("cluster", "block", "block2").alias("task"),
+    tasks = tasks.select("bucket", F.struct("bucket", "block", "block2").alias("task"),
                          F.explode(F.array_distinct(F.array("block", "block2"))).alias("block"))
-    held = (placed.select("cluster", "block", "node", "label").join(sets.select("node", "n_shingles", "shared"), "node")
-            .join(tasks, ["cluster", "block"]).select(F.xxhash64("task").alias("task"), "node", "label", "n_shingles", "shared"))
+    held = (placed.select("bucket", "block", "node", "label").join(sets.select("node", "n_shingles", "shared"), "node")
+            .join(tasks, ["bucket", "block"]).select(F.xxhash64("task").alias("task"), "node", "label", "n_shingles", "shared"))
 
     def compare(table: pa.Table) -> pa.Table:
         node, label, count = (table[c].to_numpy() for c in ("node", "label", "n_shingles"))
@@ -245,7 +403,7 @@ def _link_blocks(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return held.groupBy("task").applyInArrow(compare, "src long, dst long")
 
 
-def link_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+def link_sets(sets: DataFrame, percent: int = PERCENT, most: int = MOST_OTHERS) -> DataFrame:
     """``node, component`` of every node that links with another.  ``sets`` has one row per distinct set."""
     rows = keep(prefix_rows(sets, percent), "prefix-shingles")
     buckets = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
@@ -256,21 +414,22 @@ def link_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     labelled = rows.where(F.col("members") > SMALL_BUCKET).join(labels, "node", "left").select(
         "shingle", "node", F.coalesce("component", "node").alias("label"))
     mixed = labelled.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    opened = keep(labelled.join(mixed.select("shingle"), "shingle"), "open-buckets")
+    opened = keep(labelled.join(mixed.select("shingle"), "shingle").select("node", "label").distinct(), "open-nodes")
     if opened.isEmpty():
         return labels
-    links = links.unionByName(keep(_link_blocks(opened, sets, percent), "similar-blocks"))
+    links = links.unionByName(keep(_link_buckets(opened, sets, percent, most), "similar-blocks"))
     return connected_components(links.select(F.col("src").alias("node")), links)
 
 
-def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT,
+                          most: int = MOST_OTHERS) -> DataFrame:
     """``doc_id, n_shingles, component_id`` per row; the component is the smallest id reachable by links."""
     sets = keep(shingle_sets(docs, size, percent), "shingle-sets")
     able = sets.where(F.col("shared").isNotNull() & F.col("doc_id").isNotNull())
     classes = keep(able.groupBy("digest").agg(F.min("doc_id").alias("node")), "equal-sets")
     nodes = keep(able.join(classes.select("digest", F.col("node").alias("doc_id")), ["digest", "doc_id"])
                  .select(F.col("doc_id").alias("node"), "n_shingles", "shared", "late").dropDuplicates(["node"]), "set-nodes")
-    components = keep(classes.join(link_sets(nodes, percent), "node", "left").select(
+    components = keep(classes.join(link_sets(nodes, percent, most), "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component_id")), "set-components")
     return sets.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("digest")).alias("digest")).join(
         components, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
