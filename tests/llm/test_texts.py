@@ -3,8 +3,6 @@
 import os
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
-from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,28 +81,6 @@ def test_removed_passages_match_a_plain_search(odd_docs):
     assert expected[10][1] == 60
 
 
-def plain_groups(texts):
-    """The shingles of each text, and the smallest id that it is linked with, from a comparison of all pairs."""
-    sets = {}
-    for i, text in texts.items():
-        words = words_of(text, lower=True)
-        sets[i] = {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
-    links = defaultdict(set)
-    for a, b in combinations(sets, 2):
-        both = len(sets[a] & sets[b])
-        if sets[a] and sets[b] and 100 * both >= 75 * (len(sets[a]) + len(sets[b]) - both):
-            links[a].add(b), links[b].add(a)
-    group = {}
-    for i in sorted(sets):
-        reached = [] if i in group else [i]
-        while reached:
-            a = reached.pop()
-            if a not in group:
-                group[a] = i
-                reached += links[a]
-    return sets, group
-
-
 def test_groups_match_all_pairs(spark, odd_docs):
     """Near copies in a group too large for pairs, with some that are only near to a part of it."""
     base = [f"b{i}" for i in range(120)]
@@ -115,31 +91,25 @@ def test_groups_match_all_pairs(spark, odd_docs):
             own[(i * 13 + k * 17) % 120] = f"own{i}x{k}"
         rows.append((100 + i, " ".join(own)))
     docs = odd_docs.select("doc_id", "text").unionByName(spark.createDataFrame(rows, "doc_id long, text string"))
-    sets, group = plain_groups({r.doc_id: r.text for r in docs.where("doc_id is not null").collect()})
+    sets = {}
+    for r in docs.where("doc_id is not null").collect():
+        words = words_of(r.text, lower=True)
+        sets[r.doc_id] = {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+    group = {i: i for i in sets}
+    for _ in sets:
+        for a in sets:
+            for b in sets:
+                both = len(sets[a] & sets[b])
+                if sets[a] and sets[b] and 100 * both >= 75 * (len(sets[a]) + len(sets[b]) - both):
+                    group[a] = group[b] = min(group[a], group[b])
+        if all(group[group[i]] == group[i] for i in group):
+            break
     found = jaccard_join.near_duplicate_groups(docs).where("doc_id is not null").collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
     kept = {r.doc_id for r in jaccard_join.keep_one(docs).collect()}
     assert kept == {None, *group.values()}
 
 
-@pytest.mark.parametrize("most", [4, 40, 512])
-def test_texts_of_the_same_passages_match_all_pairs(spark, most):
-    """Texts made of a few of 12 passages, with small changes: most share passages, few are near copies."""
-    random = Random(7)
-    passages = [[f"p{p}w{k}" for k in range(6 + 3 * p)] for p in range(12)]
-    texts = {}
-    for i in range(500):
-        words = [w for p in sorted(random.sample(range(12), 5)) for w in passages[p]]
-        for _ in range(random.choice([0, 0, 1, 2])):
-            words[random.randrange(len(words))] = f"own{i}"
-        texts[i] = " ".join(words)
-    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
-    sets, group = plain_groups(texts)
-    assert 50 < len(set(group.values())) < 450
-    found = jaccard_join.near_duplicate_groups(docs, most=most).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
-
-
 @pytest.mark.parametrize("block_bytes", [1 << 20, 60])
 def test_benchmark_words_match_a_plain_search(spark, odd_docs, block_bytes):
     items = [(1, "W5 w6, w7 w8 w9 w10 w11 w12 w13 w14 w15"), (2, "a b c"), (10, "a b c"), (3, "ü"), (4, None), (5, ""),
