@@ -15,6 +15,9 @@ its own.  The secret itself is never returned, only its place, length and digest
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import HashingTF, VectorAssembler
@@ -53,7 +56,11 @@ _ANNOUNCED = (
 #: Stands before a value while its word is looked up; no text uses this code point.
 _MARK = "\uFDD0"
 
-#: Words that names and placeholders are made of and random strings are not.
+#: Least share of all words at which a word of a corpus is common; no more than 20,000 words can reach it.
+COMMON_SHARE = 1 / 20_000
+#: Least occurrences of a common word, which keep the single words of a small corpus out.
+COMMON_TIMES = 10
+#: Words that names and placeholders are made of and random strings are not.  ``common_words`` finds those of a corpus.
 DICTIONARY = [
     "access", "account", "admin", "api", "app", "auth", "backup", "base", "bin", "build", "cache", "change", "client",
     "cloud", "code", "config", "data", "default", "demo", "dev", "doc", "dummy", "example", "file", "get", "hash", "home",
@@ -81,7 +88,27 @@ def _is_mixed(run: Column) -> Column:
     return run.rlike("[0-9]") & run.rlike("[A-Za-z]")
 
 
-def find_candidates(texts: DataFrame, *carried: str) -> DataFrame:
+def common_words(docs: DataFrame, share: float = COMMON_SHARE, times: int = COMMON_TIMES) -> list[str]:
+    """Frequent words of four or more letters a-z in all texts, in lower case."""
+    words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word != ''")
+    counts = keep(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word-counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    found = counts.where((F.col("n") >= max(times, share * total)) & F.col("word").rlike("^[a-z]{4,}$"))
+    return [r.word for r in found.select("word").orderBy("word").collect()]
+
+
+def _any_of(words: Iterable[str]) -> str:
+    """A pattern for the longest of ``words`` at a place, which tries their common beginnings once."""
+    rests = defaultdict(list)
+    for word in words:
+        rests[word[:1]].append(word[1:])
+    ends = bool(rests.pop("", None))
+    if not rests:
+        return ""
+    return f"(?:{'|'.join(first + _any_of(rest) for first, rest in sorted(rests.items()))}){'?' * ends}"
+
+
+def find_candidates(texts: DataFrame, *carried: str, dictionary: Iterable[str] = DICTIONARY) -> DataFrame:
     """One row per candidate in ``text``: the ``carried`` columns, its ``word`` (place, from 0) and the features."""
     text = F.col("text")
     marked = F.regexp_replace(F.translate(text, _MARK, "?"), _ANNOUNCED, f"$1{_MARK}")
@@ -113,7 +140,7 @@ def find_candidates(texts: DataFrame, *carried: str) -> DataFrame:
     own = F.filter(F.split(F.lower(before), "[^A-Za-z]+"), lambda w: w != "")
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(F.regexp_replace(
         value, "[0-9]+", "0"), "[A-Z]+", "1"), "[a-z]+", "2"), "[^0-2]+", "3")
-    rest = F.regexp_replace(F.lower(value), "|".join(sorted(DICTIONARY, key=len, reverse=True)), "")
+    rest = F.regexp_replace(F.lower(value), _any_of(dictionary), "")
     return rows.select(
         *carried, F.col("word").cast("long").alias("word"), F.sha2(value, 256).alias("secret_sha256"),
         F.length(value).cast("double").alias("length"),
@@ -128,9 +155,9 @@ def find_candidates(texts: DataFrame, *carried: str) -> DataFrame:
         F.concat("_near", own).alias("neighbours"))
 
 
-def fit_forest(labelled: DataFrame, most: int = MAX_LABELLED) -> PipelineModel | None:
+def fit_forest(labelled: DataFrame, most: int = MAX_LABELLED, dictionary: Iterable[str] = DICTIONARY) -> PipelineModel | None:
     """Train on ``text`` (with candidates) and ``is_secret`` (for all candidates in the text); no model without any."""
-    rows = find_candidates(labelled.where(F.col("is_secret").isNotNull()), "is_secret").orderBy(
+    rows = find_candidates(labelled.where(F.col("is_secret").isNotNull()), "is_secret", dictionary=dictionary).orderBy(
         F.xxhash64("secret_sha256", "word")).limit(most)
     # The forest reads its rows several times.
     rows = keep(rows.withColumn("label", F.col("is_secret").cast("double")), "labelled-findings")
@@ -142,12 +169,13 @@ def fit_forest(labelled: DataFrame, most: int = MAX_LABELLED) -> PipelineModel |
         VectorAssembler(inputCols=[*NUMBERS, "_hashed"], outputCol="features"), forest]).fit(rows)
 
 
-def find_secrets(docs: DataFrame, model: PipelineModel | None) -> DataFrame:
+def find_secrets(docs: DataFrame, model: PipelineModel | None, dictionary: Iterable[str] = DICTIONARY) -> DataFrame:
     """Every candidate in ``docs``: ``doc_id, word, secret_sha256, length, score, is_secret``.
 
+    ``dictionary`` has to be the one that the model was fitted with.
     Without a model nothing is known to be a false alarm, and every candidate has score 1.
     """
-    candidates = find_candidates(docs, "doc_id")
+    candidates = find_candidates(docs, "doc_id", dictionary=dictionary)
     scored = candidates if model is None else model.transform(candidates)
     # A model that has only seen false alarms gives no second probability.
     score = F.lit(1.0) if model is None else F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))

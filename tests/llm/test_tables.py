@@ -143,6 +143,22 @@ def test_time_of_the_secret_scan_grows_with_the_text(spark, text, most):
     assert found <= most and time.monotonic() - began < 40
 
 
+def test_dictionary_of_frequent_words(spark):
+    """The values are made up for the test."""
+    texts = ["Meadow brook, MEADOW über übergang the the"] * 6 + ["sesame", None, "", "1 2 3"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    words = secrets.common_words(docs)
+    assert words == ["meadow"]
+    assert secrets.common_words(docs, times=6) == ["brook", "meadow"]
+    assert secrets.common_words(docs.limit(0)) == []
+    found = secrets.find_candidates(spark.createDataFrame([
+        (1, "password: Meadow-meadows"), (2, "password: sesame"), (3, "password: meadowlands")], "doc_id long, text string"),
+        "doc_id", dictionary=[*words, "meadowland", "meadows"])
+    assert {r.doc_id: round(r.dictionary * r.length) for r in found.collect()} == {1: 13, 2: 0, 3: 10}
+    plain = secrets.find_candidates(docs.selectExpr("1L AS doc_id", "'key: sesame' AS text").limit(1), "doc_id", dictionary=[])
+    assert [r.dictionary for r in plain.collect()] == [0.0]
+
+
 def test_secret_scan_without_labelled_findings(spark):
     docs = spark.createDataFrame([(1, "password=made-up")], "doc_id long, text string")
     model = secrets.fit_forest(docs.selectExpr("text", "true AS is_secret").limit(0))
