@@ -23,10 +23,11 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelbook.plans.ledger import build_ledger
+from reelbook.session import work_path
 
 FEATURES = ["fresh", "waited", "film_age", "user_ratings", "user_listings", "film_raters"]
 FILM = ["user_id", "title", "release_year"]
@@ -38,9 +39,17 @@ def pending_examples(ledger: DataFrame, last_year: int | None = None) -> DataFra
     Years run up to ``last_year + 1``; rows of that year are the films
     still pending now (label null).
     """
-    rows = ledger.where(F.col("title").isNotNull())
     if last_year is None:
-        last_year = rows.select(F.max("added_year")).scalar()
+        last_year = ledger.where(F.col("title").isNotNull()).select(F.max("added_year")).scalar()
+    return yearly_examples(pending_films(ledger), last_year)
+
+
+def pending_films(ledger: DataFrame) -> DataFrame:
+    """One row per listed film: when it was listed and first rated after that, and the yearly counts of its user and of its raters.
+
+    All joins happen here, where a film is one row and not yet one for each year.
+    """
+    rows = ledger.where(F.col("title").isNotNull())
     listed = (rows.where(F.col("seen") == 0).groupBy(*FILM)
               .agg(F.min("added_year").alias("listed_year")))
     ratings = (rows.where(F.col("seen") == 1).groupBy(*FILM, "added_year").agg(F.lit(1).alias("_r"))
@@ -49,42 +58,39 @@ def pending_examples(ledger: DataFrame, last_year: int | None = None) -> DataFra
                     .groupBy(*FILM, "listed_year")
                     .agg(F.min(F.when(F.col("rated") >= F.col("listed_year"), F.col("rated")))
                          .alias("rated_year")))
-    years = first_rating.withColumn("year", F.explode(F.sequence(
-        F.col("listed_year"), F.coalesce(F.col("rated_year"), F.lit(last_year) + 1))))
-    label = F.when(F.col("year") <= F.lit(last_year),
-                   (F.col("year") == F.coalesce(F.col("rated_year"), F.lit(-1))).cast("double"))
-    examples = years.select(*FILM, "listed_year", "year", label.alias("label"),
-                            (F.col("year") == F.col("listed_year")).cast("double").alias("fresh"),
-                            (F.col("year") - F.col("listed_year")).cast("double").alias("waited"),
-                            F.least(F.greatest(F.col("year") - F.col("release_year"), F.lit(0)),
-                                    F.lit(150)).cast("double").alias("film_age"))
-    user_prior = _prior_counts(ledger, ["user_id"], last_year)
-    film_prior = _prior_counts(rows.where(F.col("seen") == 1), ["title", "release_year"], last_year,
-                               distinct_users=True)
-    out = (examples.join(user_prior, ["user_id", "year"], "left")
-           .join(film_prior.select("title", "release_year", "year",
-                                   F.col("n_seen").alias("film_raters")),
-                 ["title", "release_year", "year"], "left"))
-    logs = {c: F.log1p(F.coalesce(F.col(src), F.lit(0)).cast("double"))
-            for c, src in [("user_ratings", "n_seen"), ("user_listings", "n_unseen"),
-                           ("film_raters", "film_raters")]}
-    return out.withColumns(logs).select(*FILM, "listed_year", "year", "label", *FEATURES)
-
-
-def _prior_counts(rows: DataFrame, keys: list[str], last_year: int,
-                  distinct_users: bool = False) -> DataFrame:
-    """Per key and year y, seen and unseen rows with added_year < y (up to last_year + 1)."""
-    if distinct_users:
-        per_year = rows.groupBy(*keys, "added_year").agg(
-            F.count_distinct("user_id").alias("n_seen"), F.lit(0).cast("long").alias("n_unseen"))
-    else:
-        per_year = rows.groupBy(*keys, "added_year").agg(
-            F.sum(F.col("seen").cast("long")).alias("n_seen"),
-            F.sum((1 - F.col("seen")).cast("long")).alias("n_unseen"))
-    spread = per_year.withColumn("year", F.explode(F.sequence(
-        F.col("added_year") + 1, F.greatest(F.lit(last_year) + 1, F.col("added_year") + 1))))
-    return spread.groupBy(*keys, "year").agg(F.sum("n_seen").alias("n_seen"),
-                                             F.sum("n_unseen").alias("n_unseen"))
+    by_user = ledger.groupBy("user_id", "added_year").agg(
+        F.sum(F.col("seen").cast("long")).alias("seen"), F.sum((1 - F.col("seen")).cast("long")).alias("unseen"))
+    by_film = rows.where(F.col("seen") == 1).groupBy("title", "release_year", "added_year").agg(
+        F.count_distinct("user_id").alias("raters"))
+    return (first_rating.join(_years(by_film, ["title", "release_year"], "film_years"), ["title", "release_year"], "left")
+            .join(_years(by_user, ["user_id"], "user_years"), "user_id", "left"))
+
+
+def _years(counts: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Per key, a list of its years' counts."""
+    years = F.struct(*[c for c in counts.columns if c not in keys])
+    return counts.groupBy(*keys).agg(F.collect_list(years).alias(name))
+
+
+def _before(years: str, count: str) -> Column:
+    """Sum of a count over the listed years before ``year``, on a log scale."""
+    earlier = F.filter(years, lambda y: y["added_year"] < F.col("year"))
+    total = F.aggregate(earlier, F.lit(0).cast("long"), lambda sum_, y: sum_ + y[count])
+    return F.log1p(F.coalesce(total, F.lit(0)).cast("double"))
+
+
+def yearly_examples(films: DataFrame, last_year: int | Column) -> DataFrame:
+    """The rows of :func:`pending_films` for every year in which they were pending, with features and label."""
+    last = last_year if isinstance(last_year, Column) else F.lit(last_year)
+    years = films.withColumn("year", F.explode(F.sequence(F.col("listed_year"), F.coalesce(F.col("rated_year"), last + 1))))
+    label = F.when(F.col("year") <= last, (F.col("year") == F.coalesce(F.col("rated_year"), F.lit(-1))).cast("double"))
+    return years.select(
+        *FILM, "listed_year", "year", label.alias("label"),
+        (F.col("year") == F.col("listed_year")).cast("double").alias("fresh"),
+        (F.col("year") - F.col("listed_year")).cast("double").alias("waited"),
+        F.least(F.greatest(F.col("year") - F.col("release_year"), F.lit(0)), F.lit(150)).cast("double").alias("film_age"),
+        _before("user_years", "seen").alias("user_ratings"), _before("user_years", "unseen").alias("user_listings"),
+        _before("film_years", "raters").alias("film_raters"))
 
 
 def fit_model(examples: DataFrame):
@@ -99,10 +105,15 @@ def score(model, examples: DataFrame) -> DataFrame:
 
 
 def watch_likelihood(ledger: DataFrame) -> DataFrame:
-    """Every film still pending on a watchlist, with its chance of a rating next year; no films give no rows."""
+    """Every film still pending on a watchlist, with its chance of a rating next year; no films give no rows.
+
+    The films are written once; learning and scoring both read them from there.
+    """
     # An empty ledger has no year and no films; any year will do.
     last_year = F.coalesce(ledger.select(F.max("added_year")).scalar(), F.lit(0))
-    examples = pending_examples(ledger, last_year)
+    films, path = pending_films(ledger), work_path(ledger.sparkSession, "pending-films")
+    films.write.parquet(path)
+    examples = yearly_examples(ledger.sparkSession.read.schema(films.schema).parquet(path), last_year)
     pending = examples.where(F.col("label").isNull())
     learned = examples.where(F.col("label").isNotNull())
     out = pending.withColumn("score", F.lit(0.0)) if learned.isEmpty() else score(fit_model(learned), pending)

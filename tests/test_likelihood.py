@@ -1,11 +1,12 @@
 """The watch likelihood model: held-out films, held-out later years, and whom it scores."""
 
+import math
 import random
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from reelbook.plans.likelihood import fit_model, pending_examples, score, watch_likelihood
+from reelbook.plans.likelihood import fit_model, pending_examples, pending_films, score, watch_likelihood, yearly_examples
 from reelbook.plans.ledger import ledger_from_tables
 from reelbook.sources.tables import Tables
 
@@ -52,3 +53,17 @@ def test_scores_every_pending_film_once(spark, sf001):
     unseen = ledger.where((F.col("seen") == 0) & F.col("title").isNotNull()) \
         .select("user_id", "title", "release_year").distinct()
     assert keys.join(unseen, ["user_id", "title", "release_year"], "left_anti").count() == 0
+
+
+def test_years_are_added_without_moving_rows_again(spark, tmp_path, capsys):
+    # Made-up ledger: film A is listed in 2010 and rated in 2012, film B was rated by another user in 2010.
+    ledger = spark.createDataFrame([(1, 2010, "A", 2000, 0), (1, 2012, "A", 2000, 1), (1, 2011, "B", 2001, 0), (2, 2010, "B", 2001, 1)],
+                                   "user_id bigint, added_year int, title string, release_year int, seen int")
+    pending_films(ledger).write.parquet(str(tmp_path / "films"))
+    examples = yearly_examples(spark.read.parquet(str(tmp_path / "films")), 2012)
+    examples.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    found = {(r.title, r.year): (r.label, *[round(math.expm1(x)) for x in (r.user_ratings, r.user_listings, r.film_raters)])
+             for r in examples.collect()}
+    assert found == {("A", 2010): (0, 0, 0, 0), ("A", 2011): (0, 0, 1, 0), ("A", 2012): (1, 0, 2, 0),
+                     ("B", 2011): (0, 0, 1, 1), ("B", 2012): (0, 0, 2, 1), ("B", 2013): (None, 1, 2, 1)}
