@@ -48,15 +48,19 @@ def resolve_film_ids(vote_rows: DataFrame, list_rows: DataFrame, legacy_rows: Da
         F.coalesce("_ids", F.lit(0)).cast("long").alias("candidates"))
 
 
-def _pieces(title: str, of_length: str, shifts: bool) -> Column:
-    """Pieces of a title, one more than the edits that a title of ``of_length`` characters may have.
+def _pieces(title: str, of_length: str) -> Column:
+    """Pieces of a title that may equal those of a title with ``of_length`` characters, which has one more than it may have edits.
 
-    One piece at least is spared by the edits.  With ``shifts``, every place is taken to which edits may have moved it.
+    Some piece is spared that has as many edits before it as pieces, and so no more after it than
+    pieces follow.  Only the places are taken to which so few edits, and the difference in
+    length, can have moved it; for a title of that length itself, this is the piece's own place.
     """
-    edits = f"least({MOST_EDITS}, {{0}} div {PER_EDIT})".format(of_length)
+    edits = f"least({MOST_EDITS}, {of_length} div {PER_EDIT})"
+    longer = f"(length({title}) - {of_length})"
     begin, end = (f"({i} * {of_length} div ({edits} + 1))" for i in ("i", "(i + 1)"))
-    moved = f"sequence(-{edits}, {edits})" if shifts else "array(0)"
-    piece = (f"transform({moved}, d -> IF({begin} + d < 0, NULL, "
+    first, last = f"greatest(-i, {longer} - {edits} + i)", f"least(i, {longer} + {edits} - i)"
+    places = "array(0)" if of_length == f"length({title})" else f"IF({first} <= {last}, sequence({first}, {last}), array())"
+    piece = (f"transform({places}, d -> IF({begin} + d < 0, NULL, "
              f"struct({of_length} AS of_length, i AS number, substring({title}, {begin} + d + 1, {end} - {begin}) AS piece)))")
     return F.expr(f"flatten(transform(sequence(0, {edits}), i -> {piece}))")
 
@@ -65,12 +69,13 @@ def similar_titles(left: DataFrame, right: DataFrame, by: list[str]) -> DataFram
     """Pairs of rows equal in ``by`` whose ``left_title`` and ``right_title`` are few edits apart, with ``edits``.
 
     Right titles are listed under each of their pieces and left titles look
-    for pieces of all lengths that could match, so only titles with a piece in common are compared.
+    for pieces of the lengths that right titles with equal ``by`` have, so only titles with a piece in common are compared.
     """
-    listed = right.select("*", F.explode(_pieces("right_title", "length(right_title)", shifts=False)).alias("_p"))
-    size = F.length("left_title")
-    wanted = left.withColumn("_length", F.explode(F.sequence(F.greatest(size - MOST_EDITS, F.lit(0)), size + MOST_EDITS)))
-    wanted = wanted.withColumn("_p", F.explode(F.array_distinct(F.array_compact(_pieces("left_title", "_length", shifts=True)))))
+    listed = right.select("*", F.explode(_pieces("right_title", "length(right_title)")).alias("_p"))
+    lengths = right.groupBy(*by).agg(F.collect_set(F.length("right_title")).alias("_lengths"))
+    near = F.filter("_lengths", lambda n: F.abs(n - F.length("left_title")) <= MOST_EDITS)
+    wanted = left.join(lengths, by).withColumn("_length", F.explode(near)).drop("_lengths")
+    wanted = wanted.withColumn("_p", F.explode(F.array_distinct(F.array_compact(_pieces("left_title", "_length")))))
     allowed = F.least(F.lit(MOST_EDITS), F.floor(F.least(F.length("left_title"), F.length("right_title")) / PER_EDIT))
     pairs = wanted.drop("_length").join(listed, [*by, "_p"]).withColumn("edits", F.levenshtein("left_title", "right_title", MOST_EDITS))
     return pairs.where((F.col("edits") >= 0) & (F.col("edits") <= allowed)).drop("_p").distinct()

@@ -131,6 +131,12 @@ def test_similar_titles_match_brute_force(spark):
     assert got == expected and len(got) > 100
 
 
+def test_few_pieces_of_a_title_are_looked_for(spark):
+    title = spark.createDataFrame([("абвгдежзиклмноп",)], "t string")
+    sizes = title.select(*[F.size(F.array_compact(titles._pieces("t", str(n)))) for n in range(13, 18)]).first()
+    assert tuple(sizes) == (3, 4, 5, 4, 3)
+
+
 def test_misspelt_title_matches_only_when_clear(spark):
     files = golden(spark)[0]
     rows = [(2, 7, n, W, "2021-01-10 09:00:00", t, "2005") for n, t in enumerate(["Долгая дорога", "Короткий путь", "Короткий пути", "Мост"])]
