@@ -10,10 +10,15 @@ reconciliation here gives rows with the period in which they hold:
 * both sites' rows are matched separately in each period in which neither changes.
 
 The periods of equal ledger rows are then added up.
+
+Each step sorts rows in memory.  It is therefore dealt out to a number of
+tasks that follows the number of input rows, not to the session's fixed number.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,11 +30,23 @@ from reelbook.sources.tables import Tables
 #: End of periods that last; no file lands then.
 FOREVER = "9999-12-31 00:00:00"
 
+#: Input rows for each task of a step; a few hundred MB with all that is sorted at once.
+ROWS_PER_TASK = 200_000
+
 
 def _forever():
     return F.lit(FOREVER).cast("timestamp_ntz")
 
 
+def tasks_for(*tables: DataFrame) -> int:
+    """Tasks that share the tables' rows: one per core at least, and none with many more than ``ROWS_PER_TASK``.
+
+    The rows are counted here; a Parquet scan takes the counts from the files' footers.
+    """
+    cores = tables[0].sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(sum(t.count() for t in tables) / ROWS_PER_TASK))
+
+
 def with_landing(rows: DataFrame, export_files: DataFrame) -> DataFrame:
     """Rows with ``landed`` and ``place``, their place in file order.  Rows of unknown files never landed."""
     files = export_files.select("export_id", "exported_at", F.col("received_at").alias("landed"))
@@ -37,10 +54,11 @@ def with_landing(rows: DataFrame, export_files: DataFrame) -> DataFrame:
         F.col("exported_at").isNull().alias("undated"), "exported_at", "export_id", "row_no"))
 
 
-def current_periods(list_rows: DataFrame, export_files: DataFrame) -> DataFrame:
+def current_periods(list_rows: DataFrame, export_files: DataFrame, tasks: int) -> DataFrame:
     """Deduplicated watchlist rows in the shape of :func:`wl.current_side`, with ``begin`` and ``end``."""
-    rows = with_landing(wl.filter_watchlist(list_rows), export_files)
     same = ["user_id", "title", "year_text"]
+    lines = wl.filter_watchlist(list_rows.repartition(tasks, "export_id", "row_no"))
+    rows = with_landing(lines, export_files).repartition(tasks, *same)
     so_far = Window.partitionBy(*same).orderBy("landed").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     first = rows.withColumn("_first", F.min("place").over(so_far)).where(F.col("_first") == F.col("place"))
     following = F.lead("landed").over(Window.partitionBy(*same).orderBy("landed"))
@@ -50,10 +68,10 @@ def current_periods(list_rows: DataFrame, export_files: DataFrame) -> DataFrame:
     return side.where(wl.has_key(F.col("current_added_year")))
 
 
-def legacy_periods(legacy_rows: DataFrame, export_files: DataFrame) -> DataFrame:
+def legacy_periods(legacy_rows: DataFrame, export_files: DataFrame, tasks: int) -> DataFrame:
     """Old-site rows with the key they have in each period, in the shape of :func:`wl.legacy_side`."""
     rows = with_landing(legacy_rows, export_files).withColumn("match_key", match_key("year_text", "movie"))
-    rows = rows.where(wl.has_key(wl.legacy_added_year()))
+    rows = rows.where(wl.has_key(wl.legacy_added_year())).repartition(tasks, "user_id", "match_key")
     earlier = Window.partitionBy("user_id", "match_key").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_repeat_from", F.greatest(F.col("landed"), F.coalesce(F.min("landed").over(earlier), _forever())))
     period = F.explode(F.array(
@@ -65,26 +83,25 @@ def legacy_periods(legacy_rows: DataFrame, export_files: DataFrame) -> DataFrame
         "movie", F.col("year_text").alias("legacy_year_text"), "date_added_kp", "orig_name")
 
 
-def split_periods(sides: list[DataFrame], by: list[str]) -> list[DataFrame]:
+def split_periods(sides: list[DataFrame], by: list[str], tasks: int) -> list[DataFrame]:
     """The same rows with their periods cut wherever a period of any side with equal ``by`` begins or ends."""
-    ends = [side.select(*by, F.explode(F.array("begin", "end")).alias("at")) for side in sides]
-    cuts = ends[0]
-    for more in ends[1:]:
-        cuts = cuts.unionByName(more)
-    after = F.lead("at").over(Window.partitionBy(*by).orderBy("at"))
-    pieces = cuts.distinct().withColumn("until", after).where(F.col("until").isNotNull())
-    pieces = pieces.groupBy(*by).agg(F.collect_list(F.struct("at", "until")).alias("_pieces"))
+    ends = sides[0].select(*by, "begin", "end")
+    for more in sides[1:]:
+        ends = ends.unionByName(more.select(*by, "begin", "end"))
+    cuts = F.array_sort(F.array_union(F.collect_set("begin"), F.collect_set("end")))
+    piece = F.transform("_cuts", lambda at, n: F.struct(at.alias("at"), F.get("_cuts", n + 1).alias("until")))
+    pieces = ends.repartition(tasks, *by).groupBy(*by).agg(cuts.alias("_cuts")).select(*by, piece.alias("_pieces"))
     inside = F.explode(F.filter("_pieces", lambda p: (p["at"] >= F.col("begin")) & (p["at"] < F.col("end"))))
-    return [side.join(pieces, by).withColumn("_piece", inside).withColumns(
+    return [side.repartition(tasks, *by).join(pieces, by).withColumn("_piece", inside).withColumns(
         {"begin": F.col("_piece.at"), "end": F.col("_piece.until")}).drop("_pieces", "_piece") for side in sides]
 
 
-def add_up_periods(rows: DataFrame) -> DataFrame:
+def add_up_periods(rows: DataFrame, tasks: int) -> DataFrame:
     """Longest periods in which equally many of the rows equal in the ledger's columns hold."""
     change = F.explode(F.array(F.struct(F.col("begin").alias("at"), F.lit(1).alias("by")),
                                F.struct(F.col("end").alias("at"), F.lit(-1).alias("by"))))
-    changes = (rows.select(*LEDGER_COLUMNS, change.alias("c")).groupBy(*LEDGER_COLUMNS, F.col("c.at").alias("valid_from"))
-               .agg(F.sum("c.by").alias("by")).where("by != 0"))
+    changes = (rows.repartition(tasks, *LEDGER_COLUMNS).select(*LEDGER_COLUMNS, change.alias("c"))
+               .groupBy(*LEDGER_COLUMNS, F.col("c.at").alias("valid_from")).agg(F.sum("c.by").alias("by")).where("by != 0"))
     in_time = Window.partitionBy(*LEDGER_COLUMNS).orderBy("valid_from")
     periods = changes.withColumns({"copies": F.sum("by").over(in_time), "valid_to": F.lead("valid_from").over(in_time)})
     return periods.where("copies > 0").select(
@@ -93,13 +110,16 @@ def add_up_periods(rows: DataFrame) -> DataFrame:
 
 def ledger_history(vote_rows: DataFrame, list_rows: DataFrame, legacy_rows: DataFrame, export_files: DataFrame) -> DataFrame:
     """Ledger rows with the periods in which the ledger holds them, and how often."""
-    first = with_landing(vote_rows, export_files).groupBy("user_id", "date_text", "title", "year_text").agg(F.min("landed").alias("begin"))
+    tasks = tasks_for(vote_rows, list_rows, legacy_rows)
+    rating = ["user_id", "date_text", "title", "year_text"]
+    first = with_landing(vote_rows, export_files).repartition(tasks, *rating).groupBy(*rating).agg(F.min("landed").alias("begin"))
     seen = normalize_ratings(first, ("user_id", "begin")).withColumn("end", _forever())
-    sides = split_periods([legacy_periods(legacy_rows, export_files), current_periods(list_rows, export_files)], ["user_id", "match_key"])
+    sides = [legacy_periods(legacy_rows, export_files, tasks), current_periods(list_rows, export_files, tasks)]
     by = ("user_id", "begin", "end")
+    sides = [side.repartition(tasks, *by, "match_key") for side in split_periods(sides, ["user_id", "match_key"], tasks)]
     unseen = wl.merge_pairs(wl.outer_match(*sides, by), by=by).withColumn("seen", F.lit(0))
     columns = [*LEDGER_COLUMNS, "begin", "end"]
-    return add_up_periods(seen.select(*columns).unionByName(unseen.select(*columns)))
+    return add_up_periods(seen.select(*columns).unionByName(unseen.select(*columns)), tasks)
 
 
 def ledger_as_of(history: DataFrame, time) -> DataFrame:

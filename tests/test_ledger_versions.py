@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import random
+import re
 import tempfile
 from collections import Counter, defaultdict
 
@@ -93,6 +94,23 @@ def test_history_with_late_files_and_shared_keys(spark):
     assert last.count() == sum(r.copies for r in history.where("valid_to is null").collect())
 
 
+def test_history_is_dealt_out_by_its_rows(spark, tmp_path, monkeypatch, capsys):
+    t = dt.datetime(2021, 1, 1)
+    films = [(n, f"f{n}") for n in range(100)]
+    tables = {
+        "export_files": ([(i, 7, kind, "x", "UTF-8", t, t) for i, kind in enumerate(["votes", "lists", "legacy"])], FILES_SCHEMA),
+        "vote_rows": ([(0, 7, n, "2020-01-01 00:00:00", film, "2001", "5") for n, film in films], VOTES_SCHEMA),
+        "list_rows": ([(1, 7, n, W, "2020-01-01 00:00:00", film, "2001") for n, film in films], LISTS_SCHEMA),
+        "legacy_rows": ([(2, 7, n, film, "1.1.2015", "2001", None, "1") for n, film in films], LEGACY_SCHEMA)}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    monkeypatch.setattr(versions, "ROWS_PER_TASK", 20, raising=False)
+    history = versions.run_ledger_history(spark, str(tmp_path))
+    history.explain()
+    assert set(re.findall(r"hashpartitioning\(.*?, (\d+)\)", capsys.readouterr().out)) == {"15"}
+    assert Counter((r.added_year, r.seen, r.copies) for r in history.collect()) == {(2020, 1, 1): 100, (2015, 0, 1): 100}
+
+
 def test_repair_counts_and_replaces_only_differing_users(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="reelbook-repair-"), "ledger")
     row = lambda user, title, year=2001: (user, 2020, title, year, 0)
